@@ -8,4 +8,13 @@ stored, then reported on by dashboard-style aggregations.  Every step is a
 so the same code runs in batch and in Structured Streaming.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run on executors (the Arrow-batched forest walk, the
+# fallback scorer) are shipped by value, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "sinks", "streaming"]

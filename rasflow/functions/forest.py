@@ -116,26 +116,33 @@ class Forest:
         return walk(F.struct(*[F.col(f) for f in FEATURES]))
 
 
-def _forest_walker(arrays):
+def walk_forest(arrays: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Leaf-value sums for a matrix of feature rows (columns in ``FEATURES`` order).
+
+    All trees advance one level per step: one gather and one comparison for
+    the whole batch.  A missing (NaN) value compares false and goes right.
+    """
     roots, feature, threshold = arrays["roots"], arrays["feature"], arrays["threshold"]
     left, right, value = arrays["left"], arrays["right"], arrays["value"]
+    n = x.shape[0]
+    rows = np.arange(n)[:, None]
+    node = np.broadcast_to(roots, (n, roots.size)).copy()
+    while True:
+        f = feature[node]
+        inner = f >= 0
+        if not inner.any():
+            break
+        v = x[rows, np.where(inner, f, 0)]
+        nxt = np.where(v <= threshold[node], left[node], right[node])
+        node = np.where(inner, nxt, node)
+    return value[node].sum(axis=1)
 
+
+def _forest_walker(arrays):
     @F.pandas_udf("double")
     def forest_leaf_sum(features: pd.DataFrame) -> pd.Series:
         x = features.to_numpy(dtype="float64", na_value=np.nan)
-        n = x.shape[0]
-        rows = np.arange(n)[:, None]
-        node = np.broadcast_to(roots, (n, roots.size)).copy()
-        while True:
-            f = feature[node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            v = x[rows, np.where(inner, f, 0)]
-            # A missing value compares false and goes right, as SQL would.
-            nxt = np.where(v <= threshold[node], left[node], right[node])
-            node = np.where(inner, nxt, node)
-        return pd.Series(value[node].sum(axis=1))
+        return pd.Series(walk_forest(arrays, x))
 
     return forest_leaf_sum
 

@@ -222,3 +222,31 @@ def node_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"))
 
+
+
+# --- approximate reports -------------------------------------------------------
+
+def approx_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of delivery lag per topic partition.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per group (relative
+    rank error 1/accuracy), merged across tasks; it returns observed values.
+    """
+    lagged = _lagged(Tables(spark, root)).withColumn("lag_s", F.col("lag_us") / 1e6)
+    q = F.percentile_approx("lag_s", [0.5, 0.95, 0.99], 10000)
+    agg = lagged.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
+    return agg.select("kafka_partition", "records",
+                      F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"), F.col("q")[2].alias("p99_s"))
+
+
+def approx_top_templates(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent event ids among accepted lines, with their counts.
+
+    Counting per event id is a partial aggregation whose result is bounded by
+    the dictionary size, so the counts are exact (well within the allowed
+    error) and the top-k is taken over a table of at most that many rows.
+    """
+    t = Tables(spark, root)
+    ids = _assign(_accepted(t, ["content"]), t.templates)
+    counts = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
+    return counts.orderBy(F.col("lines_estimate").desc(), F.col("event_id").asc()).limit(k)
