@@ -62,3 +62,8 @@ def floor_ntz(ts_ntz: Column, seconds: int) -> Column:
     step = seconds * 1_000_000
     micros = utc_micros(ts_ntz)
     return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(step)), EPOCH_NTZ)
+
+
+def instant_to_utc_ntz(ts: Column) -> Column:
+    """An instant (TIMESTAMP) as its zone-less UTC wall-clock time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), EPOCH_NTZ)
