@@ -88,17 +88,19 @@ class Forest:
             roots.append(b)
             for n in nodes.values():
                 g = b + n.node
-                if n.feature is None:
-                    if n.p_alert is None:
-                        raise ValueError(f"tree {t} leaf {n.node} has no p_alert")
-                    value[g] = float(n.p_alert)
-                else:
-                    if n.left not in nodes or n.right not in nodes:
-                        raise ValueError(f"tree {t} node {n.node} points to a missing child")
+                routes = (n.feature is not None and n.threshold is not None
+                          and n.left in nodes and n.right in nodes)
+                if routes:
                     feature[g] = index[n.feature]
                     threshold[g] = float(n.threshold)
                     left[g] = b + n.left
                     right[g] = b + n.right
+                elif n.feature is None and n.p_alert is not None:
+                    value[g] = float(n.p_alert)
+                else:
+                    # A node that can neither route nor answer: rows that
+                    # reach it get no score.
+                    value[g] = np.nan
         return {"roots": np.array(roots, dtype=np.int64), "feature": feature,
                 "threshold": threshold, "left": left, "right": right, "value": value}
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_ntz() -> Column:
+    """Midnight, 1 January 1970, as a zone-less time."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Largest epoch second that is still a four-digit-year time (9999-12-31 23:59:59).
 MAX_EPOCH_SECOND = 253402300799
@@ -39,7 +41,7 @@ def line_time(time_text: Column) -> Column:
 
 def utc_micros(ts_ntz: Column) -> Column:
     """Microseconds since the epoch of a zone-less time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts_ntz)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts_ntz)
 
 
 def lag_seconds(delivered: Column, written_ntz: Column) -> Column:
@@ -54,16 +56,16 @@ def epoch_seconds_text_to_ntz(text: Column) -> Column:
     """
     secs = F.when(text.rlike("^[0-9]+$") & (F.length(text) <= 12), text.try_cast("bigint"))
     secs = F.when(secs <= F.lit(MAX_EPOCH_SECOND), secs)
-    return F.timestamp_add("SECOND", secs, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", secs, epoch_ntz())
 
 
 def floor_ntz(ts_ntz: Column, seconds: int) -> Column:
     """Truncate a zone-less time to a multiple of ``seconds`` since the epoch."""
     step = seconds * 1_000_000
     micros = utc_micros(ts_ntz)
-    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(step)), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(step)), epoch_ntz())
 
 
 def instant_to_utc_ntz(ts: Column) -> Column:
     """An instant (TIMESTAMP) as its zone-less UTC wall-clock time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch_ntz())

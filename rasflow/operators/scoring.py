@@ -18,10 +18,14 @@ def score(df: DataFrame, forest: Forest, keep: list[str] | None = None) -> DataF
     staged = df.select((F.struct(*[F.col(c) for c in keep]) if keep else F.lit(0)).alias("_keep"),
                        forest.leaf_sum().alias("_leaf_sum"))
     n = float(forest.n_trees)
+    # No sum (NaN, which Arrow hands over as null) means some tree could not
+    # be walked for the row: no score.
+    ok = F.col("_leaf_sum").isNotNull() & ~F.isnan(F.col("_leaf_sum"))
     return staged.select(
         *[F.col("_keep")[c].alias(c) for c in keep],
-        (F.col("_leaf_sum") / F.lit(n)).alias("p_alert"),
-        F.when(F.col("_leaf_sum") > F.lit(n / 2.0), F.lit("Alert")).otherwise(F.lit("Non-alert")).alias("label"),
+        F.when(ok, F.col("_leaf_sum") / F.lit(n)).alias("p_alert"),
+        F.when(ok, F.when(F.col("_leaf_sum") > F.lit(n / 2.0), F.lit("Alert"))
+               .otherwise(F.lit("Non-alert"))).alias("label"),
     )
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rasflow.functions.times import EPOCH_NTZ, utc_micros
+from rasflow.functions.times import epoch_ntz, utc_micros
 
 
 def gap_sessions(events: DataFrame, key: str, time: str, gap_s: int) -> DataFrame:
@@ -46,6 +46,6 @@ def gap_sessions(events: DataFrame, key: str, time: str, gap_s: int) -> DataFram
         F.sum("n").alias("events"))
     return sessions.select(
         key,
-        F.timestamp_add("MICROSECOND", F.col("first_us"), EPOCH_NTZ).alias("session_start"),
-        F.timestamp_add("MICROSECOND", F.col("last_us"), EPOCH_NTZ).alias("session_end"),
+        F.timestamp_add("MICROSECOND", F.col("first_us"), epoch_ntz()).alias("session_start"),
+        F.timestamp_add("MICROSECOND", F.col("last_us"), epoch_ntz()).alias("session_end"),
         F.col("events").cast("bigint").alias("events"))
