@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rasflow.functions.locations import digits_or_minus_one, location_columns
 from rasflow.functions.times import epoch_seconds_text_to_ntz, utc_micros
-from rasflow.operators.events import is_alert, logs_view as _logs_view
+from rasflow.operators.events import logs_view as _logs_view
 from rasflow.operators.sessions import gap_sessions
 from rasflow.schemas import ALERT
 from rasflow.sources.tables import Tables
@@ -156,4 +156,106 @@ def approx_distinct_nodes_per_day(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-__all__ = ["is_alert"]
+# --- reference SQL (DuckDB, over tables registered under their names) -------------
+
+LOGS_VIEW_SQL = """
+SELECT id, CASE WHEN label IS NULL THEN NULL ELSE label = 'Alert' END AS is_alert, level, type, component
+FROM event_logs
+"""
+
+ALERT_DISTRIBUTION_SQL = """
+SELECT CASE WHEN label = 'Alert' THEN 'Alert' ELSE 'Non-Alert' END AS alert_status, count(*) AS count
+FROM event_logs GROUP BY 1
+"""
+
+LEVEL_DISTRIBUTION_SQL = """
+SELECT level, count(*) AS count FROM event_logs GROUP BY level ORDER BY count DESC, level ASC NULLS LAST
+"""
+
+TYPE_DISTRIBUTION_SQL = """
+SELECT type, count(*) AS count FROM event_logs GROUP BY type ORDER BY count DESC, type ASC NULLS LAST
+"""
+
+COMPONENT_DISTRIBUTION_SQL = """
+SELECT component, count(*) AS count FROM event_logs GROUP BY component
+ORDER BY count DESC, component ASC NULLS LAST
+"""
+
+ALERT_LEVEL_BREAKDOWN_SQL = """
+SELECT level, count(*) AS count FROM event_logs WHERE label = 'Alert'
+GROUP BY level ORDER BY count DESC, level ASC NULLS LAST
+"""
+
+ALERT_TYPE_BREAKDOWN_SQL = """
+SELECT type, count(*) AS count FROM event_logs WHERE label = 'Alert'
+GROUP BY type ORDER BY count DESC, type ASC NULLS LAST
+"""
+
+ALERT_COMPONENT_BREAKDOWN_SQL = """
+SELECT component, count(*) AS count FROM event_logs WHERE label = 'Alert'
+GROUP BY component ORDER BY count DESC, component ASC NULLS LAST
+"""
+
+DAILY_ALERT_COUNTS_SQL = """
+SELECT date, count(*) AS events,
+       count(*) FILTER (WHERE label = 'Alert') AS alerts,
+       count(*) FILTER (WHERE label IS NOT NULL AND label <> 'Alert') AS non_alerts,
+       count(*) FILTER (WHERE label IS NULL) AS unscored,
+       (count(*) FILTER (WHERE label IS NULL))::DOUBLE / count(*) AS unscored_share
+FROM event_logs GROUP BY date
+"""
+
+TOP_ALERT_NODES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, node) AS INTEGER) AS rank, node, alerts
+FROM (SELECT node, count(*) AS alerts FROM event_logs
+      WHERE label = 'Alert' AND node IS NOT NULL GROUP BY node)
+ORDER BY alerts DESC, node LIMIT 20
+"""
+
+RACK_ALERT_COUNTS_SQL = r"""
+WITH parts AS (
+  SELECT regexp_extract(node, '^R([0-9]+)(?:-M(\w+))?', 1) AS r,
+         regexp_extract(node, '^R([0-9]+)(?:-M(\w+))?', 2) AS m,
+         label = 'Alert' AS is_alert
+  FROM event_logs
+), coded AS (
+  SELECT coalesce(CASE WHEN regexp_full_match(r, '[0-9]+') THEN TRY_CAST(r AS INTEGER) END, -1) AS rack,
+         coalesce(CASE WHEN regexp_full_match(m, '[0-9]+') THEN TRY_CAST(m AS INTEGER) END, -1) AS midplane,
+         is_alert
+  FROM parts
+)
+SELECT CASE grouping(rack, midplane) WHEN 0 THEN 'midplane' WHEN 1 THEN 'rack' ELSE 'total' END AS rollup,
+       CASE WHEN grouping(rack) = 0 THEN rack END AS rack,
+       CASE WHEN grouping(midplane) = 0 THEN midplane END AS midplane,
+       count(*) AS events, count(*) FILTER (WHERE is_alert) AS alerts
+FROM coded GROUP BY ROLLUP (rack, midplane)
+"""
+
+DUPLICATE_EVENT_ROWS_SQL = """
+SELECT min(id) AS first_id, count(*) AS copies FROM event_logs
+GROUP BY timestamp, date, node, nodeRepeat, type, component, level, content, label
+HAVING count(*) >= 2
+"""
+
+NODE_ALERT_SESSIONS_SQL = """
+WITH alerts AS (
+  SELECT node, CAST(timestamp AS BIGINT) AS t FROM event_logs
+  WHERE label = 'Alert' AND node IS NOT NULL AND regexp_full_match(timestamp, '[0-9]+')
+), flagged AS (
+  SELECT node, t, CASE WHEN t - lag(t) OVER (PARTITION BY node ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS new_session
+  FROM alerts
+), numbered AS (
+  SELECT node, t, sum(new_session) OVER (PARTITION BY node ORDER BY t ROWS UNBOUNDED PRECEDING) AS s
+  FROM flagged
+)
+SELECT node, CAST(to_timestamp(min(t)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS session_start,
+       CAST(to_timestamp(max(t)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS session_end, count(*) AS alerts
+FROM numbered GROUP BY node, s
+"""
+
+ALERT_BURSTS_SQL = """
+SELECT node, CAST(to_timestamp(t // 600 * 600) AT TIME ZONE 'UTC' AS TIMESTAMP) AS window_start, count(*) AS alerts
+FROM (SELECT node, CAST(timestamp AS BIGINT) AS t FROM event_logs
+      WHERE label = 'Alert' AND node IS NOT NULL AND regexp_full_match(timestamp, '[0-9]+'))
+GROUP BY node, t // 600 HAVING count(*) >= 5
+"""

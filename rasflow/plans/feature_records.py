@@ -64,3 +64,49 @@ def validate_feature_records(spark: SparkSession, root: str) -> DataFrame:
         "id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("bad_columns"))
     bad = spark.read.parquet(quarantine_path).select("id", F.lit(False).alias("valid"), "bad_columns")
     return valid.unionByName(bad)
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------------
+
+def _model_name(column: str) -> str:
+    return "eventId" if column == "eventID" else column
+
+
+_STORED = ["eventID" if f == "eventId" else f for f in FEATURES]
+
+FEATURE_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{_model_name(c)}' AS feature, CAST({c} AS INTEGER) AS value, count(*) AS records "
+    f"FROM parsed_logs GROUP BY {c}" for c in _STORED)
+
+VALIDATE_FEATURE_RECORDS_SQL = (
+    "SELECT id, len(bad) = 0 AS valid, bad AS bad_columns FROM (SELECT id, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{_model_name(c)}' END" for c in _STORED)
+    + "], lambda x: x IS NOT NULL) AS bad FROM parsed_logs)")
+
+SCORE_FEATURE_RECORDS_SQL = (
+    "WITH RECURSIVE inputs AS (SELECT id, "
+    + ", ".join(f"{c} AS \"{_model_name(c)}\"" for c in _STORED) + ", "
+    + " AND ".join(f"{c} IS NOT NULL" for c in _STORED) + " AS complete FROM parsed_logs),\n"
+    "walk AS (\n"
+    "  SELECT i.id, f.tree, f.node, f.feature, f.threshold, f.\"left\", f.\"right\", f.p_alert, i.* EXCLUDE (id)\n"
+    "  FROM inputs i JOIN alert_forest f ON f.node = 0 WHERE i.complete\n"
+    "  UNION ALL\n"
+    "  SELECT w.id, f.tree, f.node, f.feature, f.threshold, f.\"left\", f.\"right\", f.p_alert, w.* EXCLUDE "
+    "(id, tree, node, feature, threshold, \"left\", \"right\", p_alert)\n"
+    "  FROM walk w JOIN alert_forest f ON f.tree = w.tree AND f.node = CASE WHEN (CASE w.feature "
+    + " ".join(f"WHEN '{_model_name(c)}' THEN w.\"{_model_name(c)}\"" for c in _STORED)
+    + " END) <= w.threshold THEN w.\"left\" ELSE w.\"right\" END\n"
+    "  WHERE w.feature IS NOT NULL AND w.threshold IS NOT NULL AND w.\"left\" IS NOT NULL AND w.\"right\" IS NOT NULL\n"
+    "), sums AS (\n"
+    "  SELECT id, sum(CASE WHEN feature IS NULL THEN p_alert END) AS s,\n"
+    "         count(CASE WHEN feature IS NULL THEN p_alert END) AS k\n"
+    "  FROM walk WHERE feature IS NULL OR threshold IS NULL OR \"left\" IS NULL OR \"right\" IS NULL\n"
+    "  GROUP BY id\n"
+    "), scored AS (\n"
+    "  SELECT id, CASE WHEN k = (SELECT count(DISTINCT tree) FROM alert_forest) THEN s END AS s FROM sums\n"
+    ")\n"
+    "SELECT p.id, s.s / (SELECT count(DISTINCT tree) FROM alert_forest) AS p_alert,\n"
+    "       CASE WHEN s.s IS NULL THEN NULL\n"
+    "            WHEN s.s > (SELECT count(DISTINCT tree) FROM alert_forest) / 2.0 THEN 'Alert'\n"
+    "            ELSE 'Non-alert' END AS label\n"
+    "FROM parsed_logs p LEFT JOIN scored s ON s.id = p.id")

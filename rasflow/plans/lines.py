@@ -250,3 +250,11 @@ def approx_top_templates(spark: SparkSession, root: str, k: int = 10) -> DataFra
     ids = _assign(_accepted(t, ["content"]), t.templates)
     counts = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
     return counts.orderBy(F.col("lines_estimate").desc(), F.col("event_id").asc()).limit(k)
+
+
+# --- reference SQL (DuckDB, over tables registered under their names) -------------
+
+DEDUPE_LOG_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, kafka_ts, key, value
+FROM log_records
+"""
