@@ -41,8 +41,9 @@ NULL = " NULL "
 
 def _marker_split(line: Column) -> tuple[Column, Column, Column]:
     """Return (type, head, tail); all three are null when the marker rule fails."""
-    n_ras = F.regexp_count(line, F.lit(RAS))
-    n_null = F.regexp_count(line, F.lit(NULL))
+    # Non-overlapping occurrences, counted from how much a replace-all removes.
+    n_ras = (F.length(line) - F.length(F.replace(line, F.lit(RAS), F.lit("")))) / len(RAS)
+    n_null = (F.length(line) - F.length(F.replace(line, F.lit(NULL), F.lit("")))) / len(NULL)
     p_ras = F.instr(line, RAS)
     p1 = F.instr(line, NULL)
     p2 = F.call_function("locate", F.lit(NULL), line, p1 + len(NULL))

@@ -56,14 +56,17 @@ def decode_messages(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
         *POSITION, "kafka_ts", decode_utf8(F.col("value")).alias("message"))
 
 
-def distinct_positions(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def distinct_positions(df: DataFrame) -> DataFrame:
     """Keep one row per record position.
 
-    Copies at one position are identical, so which copy survives does not
-    matter.  Partial aggregation runs before the shuffle; positions are
-    uniformly spread, so there is no hot key here.
+    Copies at one position are identical records, so every column derived
+    from them is identical too and a plain ``distinct`` keeps exactly one
+    row per position.  It runs as a hash aggregate with map-side
+    combining, and when the input is already hash-partitioned by position
+    (see :func:`spread`) it adds no shuffle.  Positions are spread evenly,
+    so there is no hot key.
     """
-    return df.dropDuplicates(keys or POSITION)
+    return df.distinct()
 
 
 def read_kafka_lines(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -73,5 +76,4 @@ def read_kafka_lines(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Distinct records by ``(topic, kafka_partition, kafka_offset)``, all columns kept."""
-    return records.dropDuplicates(["topic", *POSITION]).select(
-        "topic", *POSITION, "kafka_ts", "key", "value")
+    return records.select("topic", *POSITION, "kafka_ts", "key", "value").distinct()

@@ -27,6 +27,9 @@ def fence(df: DataFrame) -> DataFrame:
 def structure_lines(df: DataFrame, message: str = "message", strip: bool = True) -> DataFrame:
     """Add the nine text fields and ``reject_reason`` to every row (narrow).
 
+    Filters on the new columns belong after :func:`fence` (or after an
+    aggregation followed by it), so the parsing is not repeated inside them.
+
     ``reject_reason`` is the first failing test: ``marker`` (null line or the
     RAS / NULL marker rule fails), ``tail`` (no component and level), ``head``
     (no epoch, date, node and time), ``date`` (not a calendar date); null for
@@ -41,7 +44,7 @@ def structure_lines(df: DataFrame, message: str = "message", strip: bool = True)
                         F.when(line_date(F.col("date")).isNull(), F.lit("date")))
     fields = [F.when(F.col("_stage").isNull(), F.col(n)).alias(n) for n in LINE_FIELDS]
     keep = [c for c in df.columns if c not in LINE_FIELDS and c != "line"]
-    return fence(parsed.select(*keep, "line", reason.alias("reject_reason"), *fields))
+    return parsed.select(*keep, "line", reason.alias("reject_reason"), *fields)
 
 
 def structured_only(df: DataFrame) -> DataFrame:

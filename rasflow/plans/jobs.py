@@ -17,7 +17,7 @@ from rasflow.operators import records as rec
 from rasflow.operators.events import label_lines, stored_event_features, structured_records, to_event_rows
 from rasflow.operators.records import spread
 from rasflow.operators.scoring import score
-from rasflow.operators.structure import accepted_only, rejected_only, structure_lines, type_fields
+from rasflow.operators.structure import accepted_only, fence, rejected_only, structure_lines, type_fields
 from rasflow.plans.dashboards import EVENT_IDENTITY
 from rasflow.schemas import EVENT_COLUMNS, LINE_FIELDS, PARSED_LOGS_FEATURES, POSITION
 from rasflow.session import new_work_path
@@ -94,7 +94,7 @@ def land_parsed_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_records(records: DataFrame, path: str) -> None:
     """Write distinct non-null records as stripped text lines, one folder per minute of delivery."""
-    distinct = rec.distinct_positions(records, ["topic", *P])
+    distinct = rec.distinct_positions(records.select("topic", *P, "kafka_ts", "value"))
     rows = (distinct.filter(F.col("value").isNotNull())
             .select(strip_ascii(decode_utf8(F.col("value"))).alias("message"), "kafka_ts"))
     write_archive(archive_rows(rows, "message", "kafka_ts"), path)
@@ -109,7 +109,7 @@ def archive_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def write_kafka_lines_to(records: DataFrame, sink: TopicSink) -> None:
     """Publish each distinct non-null record, value unchanged and no key, to its row's topic."""
-    distinct = rec.distinct_positions(records.filter(F.col("value").isNotNull()), ["topic", *P])
+    distinct = rec.distinct_positions(records.filter(F.col("value").isNotNull()).select("topic", *P, "value"))
     publish(as_records(distinct), sink)
 
 
@@ -173,7 +173,7 @@ def backfill_events(spark: SparkSession, records: DataFrame, templates: list[Tem
     read and rewritten.  Rejected lines of the range go to ``rejects_path``.
     """
     lines = structured_records(records)
-    distinct = rec.distinct_positions(lines.select(*P, "line", "reject_reason", *LINE_FIELDS))
+    distinct = fence(rec.distinct_positions(lines.select(*P, "line", "reject_reason", *LINE_FIELDS)))
     typed = type_fields(distinct)
     in_range = F.lit(True)
     if from_date:

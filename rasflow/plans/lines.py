@@ -22,17 +22,23 @@ from rasflow.operators.matching import (
     assign_event_ids as _assign, assign_event_ids_compat as _assign_compat,
     extract_template_params as _extract,
 )
-from rasflow.operators.structure import accepted_only, structured_only, type_fields
+from rasflow.operators.structure import accepted_only, fence, structured_only, type_fields
 from rasflow.schemas import ALERT, LINE_FIELDS, POSITION
 from rasflow.sources.tables import Tables
 
 P = POSITION
 
 
+def _distinct_lines(t: Tables, cols: list[str]) -> DataFrame:
+    """Distinct structured records with ``reject_reason`` and ``cols`` (plus the position)."""
+    lines = structured_records(t.log_records)
+    wanted = [c for c in cols if c not in P and c != "reject_reason"]
+    return fence(rec.distinct_positions(lines.select(*P, "reject_reason", *wanted)))
+
+
 def _accepted(t: Tables, cols: list[str]) -> DataFrame:
     """Distinct accepted lines with ``cols`` (plus the position)."""
-    lines = accepted_only(structured_records(t.log_records))
-    return rec.distinct_positions(lines.select(*P, *[c for c in cols if c not in P]))
+    return accepted_only(_distinct_lines(t, cols)).drop("reject_reason")
 
 
 def read_kafka_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -42,14 +48,14 @@ def read_kafka_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def structure_logs(spark: SparkSession, root: str) -> DataFrame:
     """Nine text fields per structurable line (dates are not checked here)."""
-    lines = structured_only(structured_records(Tables(spark, root).log_records))
-    return rec.distinct_positions(lines.select(*P, *LINE_FIELDS))
+    lines = _distinct_lines(Tables(spark, root), LINE_FIELDS)
+    return structured_only(lines).select(*P, *LINE_FIELDS)
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct record with its stripped line and first failing reason (null if accepted)."""
-    lines = structured_records(Tables(spark, root).log_records)
-    return rec.distinct_positions(lines.select(*P, F.col("line").alias("message"), "reject_reason"))
+    lines = _distinct_lines(Tables(spark, root), ["line"])
+    return lines.select(*P, F.col("line").alias("message"), "reject_reason")
 
 
 def type_events(spark: SparkSession, root: str) -> DataFrame:
@@ -169,8 +175,7 @@ def unmatched_contents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    lines = structured_records(Tables(spark, root).log_records)
-    distinct = rec.distinct_positions(lines.select(*P, "reject_reason"))
+    distinct = _distinct_lines(Tables(spark, root), [])
     return (distinct.filter(F.col("reject_reason").isNotNull())
             .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("records")))
 

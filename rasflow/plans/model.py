@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rasflow.functions.templates import Template
 from rasflow.operators.events import features_of, label_lines
 from rasflow.operators.records import spread
-from rasflow.operators.structure import accepted_only, structure_lines
+from rasflow.operators.structure import accepted_only, fence, structure_lines
 from rasflow.schemas import ALERT, FEATURES, NON_ALERT
 from rasflow.session import new_work_path
 from rasflow.sources.tables import Tables
@@ -26,7 +26,7 @@ FIELDS = ["node", "type", "component", "level", "content"]
 def accepted_labelled_lines(labelled: DataFrame) -> DataFrame:
     """Structured, accepted labelled lines: ``id, actual`` and the text fields."""
     lines = spread(labelled.select("id", F.col("label").alias("actual"), "message"), ["id"])
-    return accepted_only(structure_lines(lines, "message")).select("id", "actual", *FIELDS)
+    return accepted_only(fence(structure_lines(lines, "message"))).select("id", "actual", *FIELDS)
 
 
 def labelled_features(labelled: DataFrame, templates: list[Template]) -> DataFrame:
