@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rasflow.schemas import FEATURES
 
-# A forest larger than this is not a model we can inline into a projection.
+# A forest larger than this is not a model to ship to every task.
 MAX_FOREST_NODES = 200_000
 
 
@@ -44,11 +44,12 @@ class Forest:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Forest":
-        n = table.count()
-        if n > MAX_FOREST_NODES:
-            raise ValueError(f"forest has {n} nodes; at most {MAX_FOREST_NODES} can be inlined")
+        rows = (table.select("tree", "node", "feature", "threshold", "left", "right", "p_alert")
+                .limit(MAX_FOREST_NODES + 1).collect())
+        if len(rows) > MAX_FOREST_NODES:
+            raise ValueError(f"forest has more than {MAX_FOREST_NODES} nodes")
         trees: dict[int, dict[int, TreeNode]] = {}
-        for r in table.select("tree", "node", "feature", "threshold", "left", "right", "p_alert").collect():
+        for r in rows:
             trees.setdefault(r["tree"], {})[r["node"]] = TreeNode(
                 r["node"], r["feature"], r["threshold"], r["left"], r["right"], r["p_alert"])
         return cls(trees)

@@ -81,20 +81,26 @@ def _first_word(template: Template) -> str | None:
     return word or None
 
 
-def content_first_word(content: Column) -> Column:
-    return F.substring_index(content, " ", 1)
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding exactly ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def match_ordinal(content: Column, templates: list[Template]) -> Column:
-    """Ordinal of the first template (in file order) matching the whole content; null if none."""
+def match_ordinal(content: str, templates: list[Template]) -> Column:
+    """Ordinal of the first template (in file order) matching the whole of
+    column ``content``; null if none.
+
+    The expression is written as one SQL ``CASE`` and parsed once, which
+    keeps building it cheap however large the dictionary is.
+    """
     ordered = sorted(templates, key=lambda t: t.ordinal)
+    c = f"`{content}`"
 
-    def chain(ts: list[Template]) -> Column:
-        expr = None
-        for t in ts:
-            cond = content.like(like_pattern(t.template))
-            expr = F.when(cond, F.lit(t.ordinal)) if expr is None else expr.when(cond, F.lit(t.ordinal))
-        return expr.otherwise(F.lit(None).cast("int")) if expr is not None else F.lit(None).cast("int")
+    def chain(ts: list[Template]) -> str:
+        if not ts:
+            return "CAST(NULL AS INT)"
+        whens = " ".join(f"WHEN {c} LIKE {sql_string(like_pattern(t.template))} THEN {t.ordinal}" for t in ts)
+        return f"CASE {whens} ELSE CAST(NULL AS INT) END"
 
     groups: dict[str, list[Template]] = {}
     anywhere: list[Template] = []
@@ -105,14 +111,20 @@ def match_ordinal(content: Column, templates: list[Template]) -> Column:
         else:
             groups.setdefault(w, []).append(t)
     if len(groups) <= 1:
-        return chain(ordered)
-    first = content_first_word(content)
-    expr = None
-    for word, members in groups.items():
-        branch = chain(sorted(members + anywhere, key=lambda t: t.ordinal))
-        cond = first == F.lit(word)
-        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-    return expr.otherwise(chain(anywhere))
+        return F.expr(chain(ordered))
+    whens = " ".join(
+        f"WHEN substring_index({c}, ' ', 1) = {sql_string(word)} "
+        f"THEN {chain(sorted(members + anywhere, key=lambda t: t.ordinal))}"
+        for word, members in groups.items())
+    return F.expr(f"CASE {whens} ELSE {chain(anywhere)} END")
+
+
+def _sql_value(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, str):
+        return sql_string(v)
+    return str(int(v))
 
 
 def _by_ordinal(templates: list[Template], value) -> Column:
@@ -121,7 +133,7 @@ def _by_ordinal(templates: list[Template], value) -> Column:
     slots = [None] * size
     for t in templates:
         slots[t.ordinal] = value(t)
-    return F.array(*[F.lit(v) for v in slots])
+    return F.expr("array(" + ", ".join(_sql_value(v) for v in slots) + ")")
 
 
 def ordinal_to_event_id(ordinal: Column, templates: list[Template]) -> Column:
@@ -139,18 +151,23 @@ def ordinal_to_template_id(ordinal: Column, templates: list[Template]) -> Column
     return F.get(ids, ordinal)
 
 
-def capture_params(content: Column, ordinal: Column, templates: list[Template]) -> Column:
-    """Texts under each wildcard of the matched template (empty list for none, null when unmatched)."""
-    expr = None
-    for t in sorted(templates, key=lambda t: t.ordinal):
-        if t.n_wildcards == 0:
-            value = F.array().cast("array<string>")
-        else:
-            rx = capture_regex(t.template)
-            value = F.array(*[F.regexp_extract(content, rx, i) for i in range(1, t.n_wildcards + 1)])
-        cond = ordinal == F.lit(t.ordinal)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    if expr is None:
-        return F.lit(None).cast("array<string>")
-    return expr.otherwise(F.lit(None).cast("array<string>"))
+def capture_params(content: str, ordinal: str, templates: list[Template]) -> Column:
+    """Texts under each wildcard of the matched template, left to right.
 
+    An empty list for a template without wildcards, null when nothing
+    matched.  One generic expression serves every template: the capture
+    pattern and the number of wildcards are looked up by ordinal, so the
+    expression does not grow with the dictionary.
+    """
+    if not templates:
+        return F.lit(None).cast("array<string>")
+    patterns = _by_ordinal(templates, lambda t: capture_regex(t.template)).cast("array<string>")
+    counts = _by_ordinal(templates, lambda t: t.n_wildcards).cast("array<int>")
+    c, o = F.col(content), F.col(ordinal)
+    k = F.get(counts, o)
+    rx = F.get(patterns, o)
+    captured = F.transform(F.sequence(F.lit(1), F.greatest(k, F.lit(1))),
+                           lambda i: F.call_function("regexp_extract", c, rx, i))
+    return (F.when(o.isNull(), F.lit(None).cast("array<string>"))
+            .when(k == 0, F.array().cast("array<string>"))
+            .otherwise(captured))

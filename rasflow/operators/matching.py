@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rasflow.functions.templates import (
-    Template, capture_params, match_ordinal, ordinal_to_event_id, ordinal_to_template_id,
+    Template, capture_params, match_ordinal, ordinal_to_event_id, ordinal_to_template_id, sql_string,
 )
 
 # The dictionary is compiled into the query plan; past this size a
@@ -20,10 +20,9 @@ def collect_templates(table: DataFrame) -> list[Template]:
     The dictionary is static and small; its size is checked before it is
     brought to the driver.
     """
-    n = table.count()
-    if n > MAX_TEMPLATES:
-        raise ValueError(f"{n} templates; at most {MAX_TEMPLATES} can be compiled into a plan")
-    rows = table.select("template_id", "template", "ordinal").collect()
+    rows = table.select("template_id", "template", "ordinal").limit(MAX_TEMPLATES + 1).collect()
+    if len(rows) > MAX_TEMPLATES:
+        raise ValueError(f"more than {MAX_TEMPLATES} templates; too many to compile into a plan")
     return sorted((Template(r["template_id"], r["template"], r["ordinal"]) for r in rows),
                   key=lambda t: t.ordinal)
 
@@ -32,7 +31,7 @@ def assign_event_ids(df: DataFrame, templates: list[Template], content: str = "c
                      with_ordinal: bool = False) -> DataFrame:
     """Add ``event_id``: the number of the first template, in file order,
     matching the whole content (0 when none does)."""
-    ordinal = match_ordinal(F.col(content), templates)
+    ordinal = match_ordinal(content, templates)
     staged = df.withColumn("template_ordinal", ordinal)
     out = staged.withColumn("event_id", ordinal_to_event_id(F.col("template_ordinal"), templates))
     return out if with_ordinal else out.drop("template_ordinal")
@@ -55,15 +54,15 @@ def assign_event_ids_compat(df: DataFrame, templates: list[Template], content: s
     lookup = literal_lookup(templates)
     if not lookup:
         return df.withColumn("event_id", F.lit(0))
-    mapping = F.create_map(*[x for k, v in lookup.items() for x in (F.lit(k), F.lit(v))])
+    mapping = F.expr("map(" + ", ".join(f"{sql_string(k)}, {v}" for k, v in lookup.items()) + ")")
     return df.withColumn("event_id", F.coalesce(F.try_element_at(mapping, F.col(content)), F.lit(0)))
 
 
 def extract_template_params(df: DataFrame, templates: list[Template], content: str = "content") -> DataFrame:
     """Add ``template_id`` and ``params`` (text under each wildcard, left to right)."""
-    staged = df.withColumn("template_ordinal", match_ordinal(F.col(content), templates))
+    staged = df.withColumn("template_ordinal", match_ordinal(content, templates))
     return staged.select(
         *[c for c in df.columns],
         ordinal_to_template_id(F.col("template_ordinal"), templates).alias("template_id"),
-        capture_params(F.col(content), F.col("template_ordinal"), templates).alias("params"),
+        capture_params(content, "template_ordinal", templates).alias("params"),
     )
