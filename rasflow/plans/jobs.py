@@ -166,12 +166,24 @@ def relabel_store(spark: SparkSession, store_path: str, templates: list[Template
 
 def backfill_events(spark: SparkSession, records: DataFrame, templates: list[Template], forest: Forest,
                     store_path: str, rejects_path: str, from_date: str | None = None,
-                    to_date: str | None = None) -> None:
+                    to_date: str | None = None, delivery_margin_days: int | None = None) -> None:
     """Reprocess captured lines whose date is in [from_date, to_date] and merge by source record.
 
     The store is partitioned by date, so only the dates in the range are
     read and rewritten.  Rejected lines of the range go to ``rejects_path``.
+    The line's date is only known after parsing, so by default every record
+    is parsed.  With ``delivery_margin_days`` the capture is first limited to
+    records delivered within that many days around the range, which lets a
+    capture partitioned by delivery time skip the rest; use it only when no
+    line reaches the topic more than that margin before or after its date.
     """
+    if delivery_margin_days is not None and (from_date or to_date):
+        margin = F.expr(f"INTERVAL {int(delivery_margin_days)} DAYS")
+        delivered = F.to_date(F.col("kafka_ts"))
+        if from_date:
+            records = records.filter(delivered >= F.lit(from_date).cast("date") - margin)
+        if to_date:
+            records = records.filter(delivered <= F.lit(to_date).cast("date") + margin)
     lines = structured_records(records)
     distinct = fence(rec.distinct_positions(lines.select(*P, "line", "reject_reason", *LINE_FIELDS)))
     typed = type_fields(distinct)

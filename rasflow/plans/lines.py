@@ -263,3 +263,22 @@ DEDUPE_LOG_RECORDS_SQL = """
 SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, kafka_ts, key, value
 FROM log_records
 """
+
+
+def daily_template_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar day of the lines and event id: accepted lines and their share of the day.
+
+    Shows how the mix of messages moves from day to day and how much of
+    each day no template covers (event id 0), which tells when the
+    dictionary needs new templates.  The day totals come from a window
+    over the per-(day, id) counts, at most one row per template and day.
+    """
+    from pyspark.sql import Window
+
+    t = Tables(spark, root)
+    typed = type_fields(_accepted(t, ["content", "date", "time"]))
+    counts = (_assign(typed, t.templates).groupBy("date", "event_id")
+              .agg(F.count(F.lit(1)).alias("lines")))
+    day = Window.partitionBy("date")
+    return counts.select("date", "event_id", "lines",
+                         (F.col("lines") / F.sum("lines").over(day)).alias("share"))

@@ -131,3 +131,19 @@ def test_compat_features_drop_unlisted_node_numbers(spark, small):
     full = keyed(L.build_features(spark, small), "node_no", "control_IO")
     assert set(got) <= set(full)
     assert all(v[0] >= 0 and v[1] in (0, -1) for v in got.values())
+
+
+def test_daily_template_share(spark, root):
+    from collections import Counter
+
+    ts = templates(root)
+    per = Counter()
+    for _, (_, reason, f) in expected_lines(root).items():
+        if reason is None:
+            per[(bf.calendar_date(f["date"]), bf.event_number(bf.first_template(f["content"], ts)[0]))] += 1
+    days = Counter()
+    for (d, _), n in per.items():
+        days[d] += n
+    got = {(r["date"], r["event_id"]): (r["lines"], round(r["share"], 12))
+           for r in L.daily_template_share(spark, root).collect()}
+    assert got == {k: (n, round(n / days[k[0]], 12)) for k, n in per.items()}

@@ -119,3 +119,10 @@ def test_append_and_backfill(spark, small, store, tmp_path):
     expected = lines.to_event_rows_plan(spark, small).filter(F.col("date").between("2026-02-03", "2026-02-05"))
     assert bag(stored, NO_TIME) == bag(expected, NO_TIME)
     assert stored.select("kafka_partition", "kafka_offset").distinct().count() == stored.count()
+
+    # Limiting the capture by delivery date (lines arrive well within two
+    # days of their date here) gives the same store.
+    pruned = str(tmp_path / "backfill_pruned")
+    jobs.backfill_events(spark, t.log_records, t.templates, t.forest, pruned, str(tmp_path / "rejects2"),
+                         "2026-02-03", "2026-02-05", delivery_margin_days=2)
+    assert bag(spark.read.parquet(pruned), NO_TIME) == bag(expected, NO_TIME)
