@@ -59,38 +59,38 @@ def _marker_split(line: Column) -> tuple[Column, Column, Column]:
     return kind, head, tail
 
 
-def structure_columns(line: Column) -> dict[str, Column]:
-    """Expressions for the nine fields plus ``reject_stage``.
+def structure_stages(line: Column) -> list[dict[str, Column]]:
+    """Projections, applied in order, that add the nine fields and ``reject_stage``.
 
     ``reject_stage`` is ``marker``, ``tail`` or ``head`` for lines that
     cannot be structured (date validity is checked separately) and null for
-    structured lines.
+    structured lines.  Head and tail are each matched once: the anchored
+    pattern rewrites the text into its groups joined by a tab (a tab cannot
+    occur inside a token), which a plain split then separates.  Helper
+    columns start with ``_``.
     """
     kind, head, tail = _marker_split(line)
-    tail_ok = tail.rlike(TAIL_RE)
-    head_ok = head.rlike(HEAD_RE)
+    split_head = F.split(F.regexp_replace(F.col("_head"), HEAD_RE + "(?s:.*)", "$1\t$2\t$3\t$4\t$5"), "\t")
+    split_tail = F.split(F.regexp_replace(F.col("_tail"), TAIL_RE, "$1\t$2\t$3"), "\t", 3)
+    head_ok = F.col("_head").rlike(HEAD_RE)
+    tail_ok = F.col("_tail").rlike(TAIL_RE)
 
     def h(i: int) -> Column:
-        return F.regexp_extract(head, HEAD_RE, i)
+        return F.get(F.col("_h"), i)
 
     def t(i: int) -> Column:
-        return F.regexp_extract(tail, TAIL_RE, i)
-
-    node = h(3)
-    repeated = F.nullif(h(5), F.lit(""))
-    node_repeat = F.when((node == "-") | repeated.isNull(), F.lit("-")).otherwise(repeated)
-    stage = (F.when(line.isNull() | kind.isNull(), F.lit("marker"))
-             .when(~tail_ok, F.lit("tail"))
-             .when(~head_ok, F.lit("head")))
-    return {
-        "reject_stage": stage,
-        "timestamp": h(1),
-        "date": h(2),
-        "node": node,
-        "time": h(4),
-        "nodeRepeat": node_repeat,
-        "type": kind,
-        "component": t(1),
-        "level": t(2),
-        "content": t(3),
-    }
+        return F.get(F.col("_t"), i)
+
+    node = h(2)
+    repeated = F.nullif(h(4), F.lit(""))
+    stage = (F.when(line.isNull() | F.col("_kind").isNull(), F.lit("marker"))
+             .when(~F.col("_tail_ok"), F.lit("tail"))
+             .when(~F.col("_head_ok"), F.lit("head")))
+    return [
+        {"_kind": kind, "_head": head, "_tail": tail},
+        {"_tail_ok": tail_ok, "_head_ok": head_ok,
+         "_h": F.when(head_ok, split_head), "_t": F.when(tail_ok, split_tail)},
+        {"reject_stage": stage, "timestamp": h(0), "date": h(1), "node": node, "time": h(3),
+         "nodeRepeat": F.when((node == "-") | repeated.isNull(), F.lit("-")).otherwise(repeated),
+         "type": F.col("_kind"), "component": t(0), "level": t(1), "content": t(2)},
+    ]

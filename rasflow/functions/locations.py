@@ -28,14 +28,24 @@ LOCATION_RE = (
 LOCATION_PARTS = ["rack", "midplane", "node_type", "node_no", "control_IO", "jid", "uid", "channel"]
 
 
-def location_columns(node: Column) -> dict[str, Column]:
-    """The eight location parts as nullable strings.
+def location_parts(node: Column) -> Column:
+    """The eight location parts as an array of text, in one pattern match.
 
-    Every group matches at least one character, so an empty extract means
-    the part is absent.
+    The anchored pattern rewrites the location into its groups joined by
+    commas (no part can hold a comma; an absent part is empty) and a split
+    separates them.  Null when the location does not start with R and a
+    digit.
     """
-    return {name: F.nullif(F.regexp_extract(node, LOCATION_RE, i + 1), F.lit(""))
-            for i, name in enumerate(LOCATION_PARTS)}
+    joined = F.regexp_replace(node, LOCATION_RE + "(?s:.*)", ",".join(f"${i}" for i in range(1, 9)))
+    return F.when(node.rlike("^R[0-9]"), F.split(joined, ","))
+
+
+def location_columns(parts: Column) -> dict[str, Column]:
+    """The eight parts of a :func:`location_parts` array as nullable strings.
+
+    Every group matches at least one character, so an empty part is absent.
+    """
+    return {name: F.nullif(F.get(parts, i), F.lit("")) for i, name in enumerate(LOCATION_PARTS)}
 
 
 def digits_or_minus_one(part: Column) -> Column:

@@ -24,19 +24,18 @@ def line_date(date_text: Column) -> Column:
 def line_time(time_text: Column) -> Column:
     """``yyyy-MM-dd-HH.mm.ss.f+`` as TIMESTAMP_NTZ, fraction cut to six digits.
 
-    Null when the text is not a real date and time.
+    Null when the text is not a real date and time.  The shape is checked
+    once; the fixed-width fields are then cut out by position.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(time_text, _LINE_TIME_RE, i)
-
-    matched = time_text.rlike(_LINE_TIME_RE)
-    frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), frac).try_cast("decimal(16,6)")
-    ts = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-                                  part(4).try_cast("int"), part(5).try_cast("int"), seconds)
+    def part(start: int, length: int) -> Column:
+        return F.substring(time_text, start, length).try_cast("int")
+
+    frac = F.rpad(F.substring(time_text, 21, 6), 6, "0")
+    seconds = F.concat(F.substring(time_text, 18, 2), F.lit("."), frac).try_cast("decimal(16,6)")
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     # make_timestamp accepts a seconds value of 60 (rolling into the next
     # minute); a written time of 60 seconds is not a real time.
-    return F.when(matched & (part(6).try_cast("int") < 60), ts)
+    return F.when(time_text.rlike(_LINE_TIME_RE) & (part(18, 2) < 60), ts)
 
 
 def utc_micros(ts_ntz: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasflow.functions.locations import (
-    LOCATION_PARTS, control_io_code, digits_or_minus_one, location_columns, node_no_code,
+    LOCATION_PARTS, control_io_code, digits_or_minus_one, location_columns, location_parts, node_no_code,
     node_no_valid, node_type_code, one_hot, type_code,
 )
 from rasflow.schemas import CHANNELS, COMPONENTS, FEATURES, LEVELS
@@ -14,9 +14,10 @@ from rasflow.schemas import CHANNELS, COMPONENTS, FEATURES, LEVELS
 
 def decompose_locations(df: DataFrame, node: str = "node") -> DataFrame:
     """Add the eight location parts (nullable text) parsed from ``node``."""
-    parts = location_columns(F.col(node))
+    staged = df.withColumn("_parts", location_parts(F.col(node)))
+    parts = location_columns(F.col("_parts"))
     keep = [c for c in df.columns if c not in parts]
-    return df.select(*keep, *[c.alias(n) for n, c in parts.items()])
+    return staged.select(*keep, *[c.alias(n) for n, c in parts.items()])
 
 
 def ordinal_columns(compat: bool = False) -> dict[str, Column]:

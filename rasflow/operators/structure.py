@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rasflow.functions.lines import structure_columns
+from rasflow.functions.lines import structure_stages
 from rasflow.functions.text import ASCII_WS, strip_ascii
 from rasflow.functions.times import line_date, line_time
 from rasflow.schemas import LINE_FIELDS
@@ -36,15 +36,15 @@ def structure_lines(df: DataFrame, message: str = "message", strip: bool = True)
     accepted lines.  ``line`` holds the stripped text.
     """
     line = strip_ascii(F.col(message)) if strip else F.col(message)
-    staged = df.withColumn("line", line)
-    cols = structure_columns(F.col("line"))
-    stage = cols.pop("reject_stage")
-    parsed = staged.select("*", stage.alias("_stage"), *[c.alias(n) for n, c in cols.items()])
-    reason = F.coalesce(F.col("_stage"),
-                        F.when(line_date(F.col("date")).isNull(), F.lit("date")))
-    fields = [F.when(F.col("_stage").isNull(), F.col(n)).alias(n) for n in LINE_FIELDS]
     keep = [c for c in df.columns if c not in LINE_FIELDS and c != "line"]
-    return parsed.select(*keep, "line", reason.alias("reject_reason"), *fields)
+    staged = df.select(*keep, line.alias("line"))
+    for step in structure_stages(F.col("line")):
+        staged = staged.select(*[c for c in staged.columns if c not in step],
+                               *[e.alias(n) for n, e in step.items()])
+    reason = F.coalesce(F.col("reject_stage"),
+                        F.when(line_date(F.col("date")).isNull(), F.lit("date")))
+    fields = [F.when(F.col("reject_stage").isNull(), F.col(n)).alias(n) for n in LINE_FIELDS]
+    return staged.select(*keep, "line", reason.alias("reject_reason"), *fields)
 
 
 def structured_only(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rasflow.functions.locations import digits_or_minus_one, location_columns
+from rasflow.functions.locations import digits_or_minus_one, location_columns, location_parts
 from rasflow.functions.times import epoch_seconds_text_to_ntz, utc_micros
 from rasflow.operators.events import logs_view as _logs_view
 from rasflow.operators.sessions import gap_sessions
@@ -94,8 +94,8 @@ def top_alert_nodes(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def rack_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events and alerts rolled up: total, per rack, per rack and midplane."""
-    events = Tables(spark, root).event_logs
-    parts = location_columns(F.col("node"))
+    events = Tables(spark, root).event_logs.withColumn("_parts", location_parts(F.col("node")))
+    parts = location_columns(F.col("_parts"))
     coded = events.select(
         digits_or_minus_one(parts["rack"]).alias("rack"),
         digits_or_minus_one(parts["midplane"]).alias("midplane"),
