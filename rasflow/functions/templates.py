@@ -22,7 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Template dictionaries mark a wildcard with "<*>"; some write it "[*]".
 WILDCARD = "<*>"
+BRACKET_WILDCARD = "[*]"
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Template:
     template_id: str
     template: str
     ordinal: int
+    wildcard: str = WILDCARD
 
     @property
     def event_id(self) -> int:
@@ -37,7 +40,7 @@ class Template:
 
     @property
     def pieces(self) -> list[str]:
-        return self.template.split(WILDCARD)
+        return self.template.split(self.wildcard)
 
     @property
     def n_wildcards(self) -> int:
@@ -50,11 +53,11 @@ def event_number(template_id: str) -> int:
     return int(tail)
 
 
-def like_pattern(template: str) -> str:
+def like_pattern(template: str, wildcard: str = WILDCARD) -> str:
     """SQL LIKE pattern (escape character ``\\``) for a template."""
     def esc(piece: str) -> str:
         return piece.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-    return "%".join(esc(p) for p in template.split(WILDCARD))
+    return "%".join(esc(p) for p in template.split(wildcard))
 
 
 def _java_quote(piece: str) -> str:
@@ -62,13 +65,13 @@ def _java_quote(piece: str) -> str:
     return "".join("\\" + c if (c.isascii() and not c.isalnum() and c != " ") else c for c in piece)
 
 
-def capture_regex(template: str) -> str:
+def capture_regex(template: str, wildcard: str = WILDCARD) -> str:
     """Anchored Java regex with one lazy group per wildcard.
 
     Lazy groups make each wildcard in turn take the shortest text that still
     lets the whole content match; the last one takes what remains.
     """
-    return "(?s)^" + "(.*?)".join(_java_quote(p) for p in template.split(WILDCARD)) + "$"
+    return "(?s)^" + "(.*?)".join(_java_quote(p) for p in template.split(wildcard)) + "$"
 
 
 def _first_word(template: Template) -> str | None:
@@ -99,7 +102,7 @@ def match_ordinal(content: str, templates: list[Template]) -> Column:
     def chain(ts: list[Template]) -> str:
         if not ts:
             return "CAST(NULL AS INT)"
-        whens = " ".join(f"WHEN {c} LIKE {sql_string(like_pattern(t.template))} THEN {t.ordinal}" for t in ts)
+        whens = " ".join(f"WHEN {c} LIKE {sql_string(like_pattern(t.template, t.wildcard))} THEN {t.ordinal}" for t in ts)
         return f"CASE {whens} ELSE CAST(NULL AS INT) END"
 
     groups: dict[str, list[Template]] = {}
@@ -161,7 +164,7 @@ def capture_params(content: str, ordinal: str, templates: list[Template]) -> Col
     """
     if not templates:
         return F.lit(None).cast("array<string>")
-    patterns = _by_ordinal(templates, lambda t: capture_regex(t.template)).cast("array<string>")
+    patterns = _by_ordinal(templates, lambda t: capture_regex(t.template, t.wildcard)).cast("array<string>")
     counts = _by_ordinal(templates, lambda t: t.n_wildcards).cast("array<int>")
     c, o = F.col(content), F.col(ordinal)
     k = F.get(counts, o)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rasflow.functions.templates import (
-    Template, capture_params, match_ordinal, ordinal_to_event_id, ordinal_to_template_id, sql_string,
+    WILDCARD, Template, capture_params, match_ordinal, ordinal_to_event_id, ordinal_to_template_id, sql_string,
 )
 
 # The dictionary is compiled into the query plan; past this size a
@@ -14,16 +14,17 @@ from rasflow.functions.templates import (
 MAX_TEMPLATES = 20_000
 
 
-def collect_templates(table: DataFrame) -> list[Template]:
+def collect_templates(table: DataFrame, wildcard: str = WILDCARD) -> list[Template]:
     """Collect the template dictionary (``template_id, template, ordinal``).
 
     The dictionary is static and small; its size is checked before it is
-    brought to the driver.
+    brought to the driver.  ``wildcard`` is the dictionary's wildcard mark
+    (``<*>``, or ``[*]`` for bracket-style dictionaries).
     """
     rows = table.select("template_id", "template", "ordinal").limit(MAX_TEMPLATES + 1).collect()
     if len(rows) > MAX_TEMPLATES:
         raise ValueError(f"more than {MAX_TEMPLATES} templates; too many to compile into a plan")
-    return sorted((Template(r["template_id"], r["template"], r["ordinal"]) for r in rows),
+    return sorted((Template(r["template_id"], r["template"], r["ordinal"], wildcard) for r in rows),
                   key=lambda t: t.ordinal)
 
 

@@ -186,3 +186,15 @@ def test_alert_flag_and_counts(spark):
     assert [tuple(r) for r in count_by(logs_view(events), "level").collect()] == \
         [("INFO", 2), ("FATAL", 1), (None, 1)]
     assert logs_view(events).filter(F.col("is_alert").isNull()).count() == 1
+
+
+def test_bracket_wildcard_dictionary(spark):
+    from rasflow.functions.templates import BRACKET_WILDCARD
+
+    bracket = [Template("E5", "link retry (port [*]) after [*] ms", 0, BRACKET_WILDCARD),
+               Template("E6", "literal <*> stays", 1, BRACKET_WILDCARD)]
+    df = spark.createDataFrame([("link retry (port 3) after 46 ms",), ("literal <*> stays",), ("literal x stays",)],
+                               "content string")
+    got = {r["content"]: (r["template_id"], r["params"]) for r in extract_template_params(df, bracket).collect()}
+    assert got == {"link retry (port 3) after 46 ms": ("E5", ["3", "46"]), "literal <*> stays": ("E6", []),
+                   "literal x stays": (None, None)}
