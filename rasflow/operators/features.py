@@ -58,9 +58,9 @@ def add_features(df: DataFrame, event_id: str = "event_id", node: str = "node",
                  compat: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Replace structured fields by the 30 features (plus ``keep`` columns).
 
-    With ``compat`` the I/O role ``I`` is not recognised and rows whose node
-    number is not a single listed character are dropped, as the original
-    job fails on them.
+    With ``compat`` (compatibility mode for stores built by earlier
+    versions of the job) the I/O role ``I`` is not recognised and rows whose
+    node number is not a single listed character are dropped.
     """
     keep = keep or []
     # Kept columns ride in a struct so that names such as ``type`` (text)

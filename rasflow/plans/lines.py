@@ -72,7 +72,7 @@ def assign_event_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_event_ids_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Template ids under literal equality only, as the original job computes them."""
+    """Compatibility mode: template ids under literal equality only (``<*>`` matches itself)."""
     t = Tables(spark, root)
     return _assign_compat(_accepted(t, ["content"]), t.templates).select(*P, "content", "event_id")
 
@@ -116,7 +116,8 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_features_compat(spark: SparkSession, root: str) -> DataFrame:
-    """The 30 inputs as the original job computes them, defects included."""
+    """Compatibility mode: the 30 inputs with literal-only template ids, the I/O
+    role ``I`` not recognised, and lines with an unlisted node number left out."""
     return _features(Tables(spark, root), compat=True)
 
 
