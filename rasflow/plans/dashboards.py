@@ -156,7 +156,7 @@ def approx_distinct_nodes_per_day(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-# --- reference SQL (DuckDB, over tables registered under their names) -------------
+# --- the same results in DuckDB SQL (tables registered under their names), for tests -------------
 
 LOGS_VIEW_SQL = """
 SELECT id, CASE WHEN label IS NULL THEN NULL ELSE label = 'Alert' END AS is_alert, level, type, component

@@ -66,7 +66,7 @@ def validate_feature_records(spark: SparkSession, root: str) -> DataFrame:
     return valid.unionByName(bad)
 
 
-# --- reference SQL (DuckDB, over tables registered under their names) -------------
+# --- the same results in DuckDB SQL (tables registered under their names), for tests -------------
 
 def _model_name(column: str) -> str:
     return "eventId" if column == "eventID" else column

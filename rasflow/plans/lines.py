@@ -258,7 +258,7 @@ def approx_top_templates(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return counts.orderBy(F.col("lines_estimate").desc(), F.col("event_id").asc()).limit(k)
 
 
-# --- reference SQL (DuckDB, over tables registered under their names) -------------
+# --- the same results in DuckDB SQL (tables registered under their names), for tests -------------
 
 DEDUPE_LOG_RECORDS_SQL = """
 SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset, kafka_ts, key, value

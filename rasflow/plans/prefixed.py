@@ -29,7 +29,7 @@ def prefixed_lines_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return lines_per_minute(structure_prefixed_logs(spark, root))
 
 
-# --- reference SQL (DuckDB, over tables registered under their names) -------------
+# --- the same results in DuckDB SQL (tables registered under their names), for tests -------------
 
 STRUCTURE_PREFIXED_LOGS_SQL = r"""
 WITH tok AS (

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with DuckDB SQL statements of the same results over the same tables."""
 
 from __future__ import annotations
 
