@@ -71,7 +71,7 @@ def root(request):
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, root, name, job, sql, ordered):
+def test_job_matches_duckdb_sql(spark, root, name, job, sql, ordered):
     df = job(spark, root)
     got = [tuple(norm(v) for v in r) for r in df.collect()]
     cols, want = duck(root, sql)
