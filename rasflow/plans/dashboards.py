@@ -245,7 +245,7 @@ WITH alerts AS (
   SELECT node, t, CASE WHEN t - lag(t) OVER (PARTITION BY node ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS new_session
   FROM alerts
 ), numbered AS (
-  SELECT node, t, sum(new_session) OVER (PARTITION BY node ORDER BY t ROWS UNBOUNDED PRECEDING) AS s
+  SELECT node, t, sum(new_session) OVER (PARTITION BY node ORDER BY t RANGE UNBOUNDED PRECEDING) AS s
   FROM flagged
 )
 SELECT node, CAST(to_timestamp(min(t)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS session_start,

@@ -283,3 +283,145 @@ def daily_template_share(spark: SparkSession, root: str) -> DataFrame:
     day = Window.partitionBy("date")
     return counts.select("date", "event_id", "lines",
                          (F.col("lines") / F.sum("lines").over(day)).alias("share"))
+
+
+# Raw lines structured in DuckDB SQL: invalid UTF-8 is dropped by rewriting
+# the hex form of each value, keeping whole valid sequences and dropping any
+# other byte; the line rules follow with string functions and RE2 patterns.
+_VALID_UTF8_HEX = (r"([0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+                   r"|(?:E[1-9A-C]|E[EF])[89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+                   r"|F0[9AB][0-9A-F](?:[89AB][0-9A-F]){2}|F[1-3](?:[89AB][0-9A-F]){3}"
+                   r"|F48[0-9A-F](?:[89AB][0-9A-F]){2})|[0-9A-F]{2}")
+_WS, _NWS = r"[ \t\n\x0B\f\r]", r"[^ \t\n\x0B\f\r]"
+_HEAD = (rf"^([0-9]+){_WS}+([0-9]{{4}}\.[0-9]{{2}}\.[0-9]{{2}}){_WS}+({_NWS}+){_WS}+"
+         rf"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{2}}\.[0-9]+)(?:{_WS}+({_NWS}+))?")
+_TAIL = rf"(?s)^({_NWS}+){_WS}+({_NWS}+){_WS}*(.*)$"
+_LOCATION = r"^R([0-9]+)(?:-M(\w+))?(?:-([NL])(\w+))?(?:-([CI]))?(?::J([0-9]+))?(?:-U([0-9]+))?(?:-([A-Z]))?"
+
+LINES_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM log_records WHERE topic = 'raw-logs'
+), decoded AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts,
+         decode(unhex(regexp_replace(hex(value), '{_VALID_UTF8_HEX}', '\\1', 'g'))) AS message
+  FROM records
+), stripped AS (
+  SELECT *, regexp_replace(message, '^{_WS}+|{_WS}+$', '', 'g') AS line FROM decoded
+), counted AS (
+  SELECT *, (length(line) - length(replace(line, ' RAS ', ''))) // 5 AS n_ras,
+         (length(line) - length(replace(line, ' NULL ', ''))) // 6 AS n_null,
+         strpos(line, ' RAS ') AS p_ras, strpos(line, ' NULL ') AS p1
+  FROM stripped
+), with_second AS (
+  SELECT *, p1 + 5 + strpos(substr(line, p1 + 6), ' NULL ') AS p2 FROM counted
+), with_third AS (
+  SELECT *, p2 + 5 + strpos(substr(line, p2 + 6), ' NULL ') AS p3 FROM with_second
+), split AS (
+  SELECT *, CASE WHEN n_ras = 1 THEN p_ras WHEN n_ras > 1 THEN NULL WHEN n_null = 1 THEN p1
+                 WHEN n_null = 3 THEN p3 END AS cut
+  FROM with_third
+), parts AS (
+  SELECT *, CASE WHEN cut IS NOT NULL THEN (CASE WHEN n_ras = 1 THEN 'RAS' ELSE 'NULL' END) END AS kind,
+         substr(line, 1, cut - 1) AS head,
+         substr(line, cut + CASE WHEN n_ras = 1 THEN 5 ELSE 6 END) AS tail
+  FROM split
+), fields AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts, line, kind,
+         regexp_matches(tail, '{_TAIL}') AS tail_ok, regexp_matches(head, '{_HEAD}') AS head_ok,
+         regexp_extract(head, '{_HEAD}', 1) AS ts, regexp_extract(head, '{_HEAD}', 2) AS d,
+         regexp_extract(head, '{_HEAD}', 3) AS node, regexp_extract(head, '{_HEAD}', 4) AS tm,
+         regexp_extract(head, '{_HEAD}', 5) AS rep,
+         regexp_extract(tail, '{_TAIL}', 1) AS comp, regexp_extract(tail, '{_TAIL}', 2) AS lvl,
+         regexp_extract(tail, '{_TAIL}', 3) AS body
+  FROM parts
+), judged AS (
+  SELECT *, CASE WHEN line IS NULL OR kind IS NULL THEN 'marker'
+                 WHEN NOT tail_ok THEN 'tail'
+                 WHEN NOT head_ok THEN 'head'
+                 WHEN try_strptime(d, '%Y.%m.%d') IS NULL OR d LIKE '0000%' THEN 'date' END AS reject_reason
+  FROM fields
+)
+SELECT kafka_partition, kafka_offset, kafka_ts, line, reject_reason,
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN ts END AS "timestamp",
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN d END AS date,
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN node END AS node,
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN tm END AS "time",
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date'
+            THEN CASE WHEN node = '-' OR rep = '' THEN '-' ELSE rep END END AS "nodeRepeat",
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN kind END AS type,
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN comp END AS component,
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN lvl END AS level,
+       CASE WHEN reject_reason IS NULL OR reject_reason = 'date' THEN body END AS content,
+       CASE WHEN reject_reason IS NULL THEN
+         try_strptime(substr(tm, 1, 19), '%Y-%m-%d-%H.%M.%S')::TIMESTAMP
+         + to_microseconds(CAST(rpad(substr(tm, 21, 6), 6, '0') AS BIGINT)) END AS event_time
+FROM judged
+"""
+
+SPLIT_REJECTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, line AS message, reject_reason FROM ({LINES_SQL})
+"""
+
+STRUCTURE_LOGS_SQL = f"""
+SELECT kafka_partition, kafka_offset, "timestamp", date, node, "time", "nodeRepeat", type, component, level, content
+FROM ({LINES_SQL}) WHERE reject_reason IS NULL OR reject_reason = 'date'
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT reject_reason, count(*) AS records FROM ({LINES_SQL}) WHERE reject_reason IS NOT NULL GROUP BY 1
+"""
+
+NODE_FIRST_LAST_SEEN_SQL = f"""
+SELECT node, count(*) AS lines, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM ({LINES_SQL}) WHERE reject_reason IS NULL GROUP BY node
+"""
+
+INGESTION_LAG_STATS_SQL = f"""
+WITH lagged AS (
+  SELECT CAST(event_time AS DATE) AS day,
+         epoch_us(kafka_ts) - epoch_us(event_time::TIMESTAMP) AS lag_us
+  FROM ({LINES_SQL}) WHERE reject_reason IS NULL AND event_time IS NOT NULL
+)
+SELECT day, count(*) AS records, min(lag_us) / 1e6 AS min_lag_s, max(lag_us) / 1e6 AS max_lag_s,
+       sum(lag_us) / count(*) / 1e6 AS mean_lag_s
+FROM lagged GROUP BY day
+"""
+
+LATE_RECORDS_SQL = f"""
+SELECT kafka_partition, kafka_offset, node, event_time, kafka_ts,
+       (epoch_us(kafka_ts) - epoch_us(event_time::TIMESTAMP)) / 1e6 AS lag_s
+FROM ({LINES_SQL})
+WHERE reject_reason IS NULL AND event_time IS NOT NULL
+  AND epoch_us(kafka_ts) - epoch_us(event_time::TIMESTAMP) > 600000000
+"""
+
+DECOMPOSE_LOCATIONS_SQL = f"""
+SELECT kafka_partition, kafka_offset, node,
+       nullif(regexp_extract(node, '{_LOCATION}', 1), '') AS rack,
+       nullif(regexp_extract(node, '{_LOCATION}', 2), '') AS midplane,
+       nullif(regexp_extract(node, '{_LOCATION}', 3), '') AS node_type,
+       nullif(regexp_extract(node, '{_LOCATION}', 4), '') AS node_no,
+       nullif(regexp_extract(node, '{_LOCATION}', 5), '') AS "control_IO",
+       nullif(regexp_extract(node, '{_LOCATION}', 6), '') AS jid,
+       nullif(regexp_extract(node, '{_LOCATION}', 7), '') AS uid,
+       nullif(regexp_extract(node, '{_LOCATION}', 8), '') AS channel
+FROM ({LINES_SQL}) WHERE reject_reason IS NULL
+"""
+
+ASSIGN_EVENT_IDS_SQL = f"""
+WITH accepted AS (SELECT kafka_partition, kafka_offset, content FROM ({LINES_SQL}) WHERE reject_reason IS NULL),
+patterns AS (
+  SELECT template_id, ordinal,
+         replace(replace(replace(replace(template, '\\', '\\\\'), '%', '\\%'), '_', '\\_'), '<*>', '%') AS pattern
+  FROM event_templates
+), firsts AS (
+  SELECT a.kafka_partition, a.kafka_offset, min(p.ordinal) AS ordinal
+  FROM accepted a JOIN patterns p ON a.content LIKE p.pattern ESCAPE '\\'
+  GROUP BY a.kafka_partition, a.kafka_offset
+)
+SELECT a.kafka_partition, a.kafka_offset, a.content,
+       coalesce(CAST(regexp_extract(p.template_id, 'E([0-9]+)$', 1) AS INTEGER), 0) AS event_id
+FROM accepted a
+LEFT JOIN firsts f ON f.kafka_partition = a.kafka_partition AND f.kafka_offset = a.kafka_offset
+LEFT JOIN patterns p ON p.ordinal = f.ordinal
+"""

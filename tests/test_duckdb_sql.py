@@ -35,6 +35,14 @@ CASES = [
     ("structure_prefixed_logs", X.structure_prefixed_logs, X.STRUCTURE_PREFIXED_LOGS_SQL, False),
     ("prefixed_lines_per_minute", X.prefixed_lines_per_minute, X.PREFIXED_LINES_PER_MINUTE_SQL, False),
     ("dedupe_log_records", L.dedupe_log_records, L.DEDUPE_LOG_RECORDS_SQL, False),
+    ("split_rejects", L.split_rejects, L.SPLIT_REJECTS_SQL, False),
+    ("structure_logs", L.structure_logs, L.STRUCTURE_LOGS_SQL, False),
+    ("reject_reason_counts", L.reject_reason_counts, L.REJECT_REASON_COUNTS_SQL, False),
+    ("node_first_last_seen", L.node_first_last_seen, L.NODE_FIRST_LAST_SEEN_SQL, False),
+    ("ingestion_lag_stats", L.ingestion_lag_stats, L.INGESTION_LAG_STATS_SQL, False),
+    ("late_records", L.late_records, L.LATE_RECORDS_SQL, False),
+    ("decompose_locations", L.decompose_locations, L.DECOMPOSE_LOCATIONS_SQL, False),
+    ("assign_event_ids", L.assign_event_ids, L.ASSIGN_EVENT_IDS_SQL, False),
 ]
 
 
