@@ -425,3 +425,116 @@ FROM accepted a
 LEFT JOIN firsts f ON f.kafka_partition = a.kafka_partition AND f.kafka_offset = a.kafka_offset
 LEFT JOIN patterns p ON p.ordinal = f.ordinal
 """
+
+
+def _digits_sql(x: str) -> str:
+    return f"coalesce(CASE WHEN regexp_full_match({x}, '[0-9]+') THEN TRY_CAST({x} AS INTEGER) END, -1)"
+
+
+FEATURES_SQL = f"""
+WITH ids AS ({ASSIGN_EVENT_IDS_SQL}),
+parts AS (
+  SELECT l.kafka_partition, l.kafka_offset, l.node, l.type, l.component, l.level, l.event_time, i.event_id,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 1), '') AS p_rack,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 2), '') AS p_midplane,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 3), '') AS p_node_type,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 4), '') AS p_node_no,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 5), '') AS p_control,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 6), '') AS p_jid,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 7), '') AS p_uid,
+         nullif(regexp_extract(l.node, '{_LOCATION}', 8), '') AS p_channel
+  FROM ({LINES_SQL}) l
+  JOIN ids i ON i.kafka_partition = l.kafka_partition AND i.kafka_offset = l.kafka_offset
+  WHERE l.reject_reason IS NULL
+)
+SELECT kafka_partition, kafka_offset, event_time,
+       {_digits_sql('p_rack')} AS rack, {_digits_sql('p_midplane')} AS midplane,
+       CASE p_node_type WHEN 'N' THEN 0 WHEN 'L' THEN 1 ELSE -1 END AS node_type,
+       CASE WHEN regexp_full_match(p_node_no, '[0-9A-F]') THEN strpos('0123456789ABCDEF', p_node_no) - 1
+            WHEN p_node_no = 'd' THEN 13 ELSE -1 END AS node_no,
+       CASE p_control WHEN 'C' THEN 0 WHEN 'I' THEN 1 ELSE -1 END AS "control_IO",
+       {_digits_sql('p_jid')} AS jid, {_digits_sql('p_uid')} AS uid,
+       CASE WHEN type = 'RAS' THEN 1 ELSE 0 END AS type,
+       event_id AS "eventId",
+""" + ",\n".join(
+    [f"       CASE WHEN p_channel = '{v}' THEN 1 ELSE 0 END AS \"channel_{v}\"" for v in "ACDES"]
+    + [f"       CASE WHEN component = '{v}' THEN 1 ELSE 0 END AS \"component_{v}\""
+       for v in ["APP", "BGLMASTER", "CMCS", "DISCOVERY", "HARDWARE", "KERNEL", "LINKCARD", "MMCS", "MONITOR",
+                 "SERV_NET"]]
+    + [f"       CASE WHEN level = '{v}' THEN 1 ELSE 0 END AS \"level_{v}\""
+       for v in ["ERROR", "FAILURE", "FATAL", "INFO", "SEVERE", "WARNING"]]) + "\nFROM parts\n"
+
+_FEATURE_NAMES = ["rack", "midplane", "node_type", "node_no", "control_IO", "jid", "uid", "type", "eventId",
+                  "channel_A", "channel_C", "channel_D", "channel_E", "channel_S",
+                  "component_APP", "component_BGLMASTER", "component_CMCS", "component_DISCOVERY",
+                  "component_HARDWARE", "component_KERNEL", "component_LINKCARD", "component_MMCS",
+                  "component_MONITOR", "component_SERV_NET",
+                  "level_ERROR", "level_FAILURE", "level_FATAL", "level_INFO", "level_SEVERE", "level_WARNING"]
+_QUOTED = ", ".join(f'"{f}"' for f in _FEATURE_NAMES)
+
+BUILD_FEATURES_SQL = f"SELECT kafka_partition, kafka_offset, {_QUOTED} FROM ({FEATURES_SQL})"
+
+ENCODE_ORDINALS_SQL = (f"SELECT kafka_partition, kafka_offset, rack, midplane, node_type, node_no, \"control_IO\", "
+                       f"jid, uid, type FROM ({FEATURES_SQL})")
+
+ENCODE_ONE_HOT_SQL = ("SELECT kafka_partition, kafka_offset, "
+                      + ", ".join(f'"{f}"' for f in _FEATURE_NAMES[9:]) + f" FROM ({FEATURES_SQL})")
+
+# Every tree walked from its root for every line: one recursive step per level.
+SCORE_EVENTS_SQL = f"""
+WITH RECURSIVE inputs AS (SELECT * FROM ({FEATURES_SQL})),
+walk AS (
+  SELECT i.kafka_partition, i.kafka_offset, f.tree, f.node, f.feature, f.threshold, f."left", f."right", f.p_alert
+  FROM inputs i JOIN alert_forest f ON f.node = 0
+  UNION ALL
+  SELECT w.kafka_partition, w.kafka_offset, f.tree, f.node, f.feature, f.threshold, f."left", f."right", f.p_alert
+  FROM walk w
+  JOIN inputs i ON i.kafka_partition = w.kafka_partition AND i.kafka_offset = w.kafka_offset
+  JOIN alert_forest f ON f.tree = w.tree AND f.node = CASE WHEN (CASE w.feature """ + " ".join(
+    f"WHEN '{f}' THEN i.\"{f}\"" for f in _FEATURE_NAMES) + """ END) <= w.threshold THEN w."left" ELSE w."right" END
+  WHERE w.feature IS NOT NULL AND w.threshold IS NOT NULL AND w."left" IS NOT NULL AND w."right" IS NOT NULL
+), sums AS (
+  SELECT kafka_partition, kafka_offset, sum(CASE WHEN feature IS NULL THEN p_alert END) AS s,
+         count(CASE WHEN feature IS NULL THEN p_alert END) AS k
+  FROM walk WHERE feature IS NULL OR threshold IS NULL OR "left" IS NULL OR "right" IS NULL
+  GROUP BY kafka_partition, kafka_offset
+), trees AS (SELECT count(DISTINCT tree) AS n FROM alert_forest)
+SELECT i.kafka_partition, i.kafka_offset,
+       CASE WHEN s.k = (SELECT n FROM trees) THEN s.s / (SELECT n FROM trees) END AS p_alert,
+       CASE WHEN s.k = (SELECT n FROM trees) THEN
+         CASE WHEN s.s > (SELECT n FROM trees) / 2.0 THEN 'Alert' ELSE 'Non-alert' END END AS label
+FROM inputs i LEFT JOIN sums s ON s.kafka_partition = i.kafka_partition AND s.kafka_offset = i.kafka_offset
+"""
+
+TEMPLATE_FREQUENCY_SQL = f"""
+WITH scored AS (
+  SELECT f."eventId" AS event_id, s.label
+  FROM ({FEATURES_SQL}) f JOIN ({SCORE_EVENTS_SQL}) s
+    ON s.kafka_partition = f.kafka_partition AND s.kafka_offset = f.kafka_offset
+), counts AS (
+  SELECT event_id, count(*) AS lines, count(*) FILTER (WHERE label = 'Alert') AS alerts FROM scored GROUP BY 1
+), dictionary AS (
+  SELECT CAST(regexp_extract(template_id, 'E([0-9]+)$', 1) AS INTEGER) AS event_id,
+         arg_min(template_id, ordinal) AS template_id
+  FROM event_templates GROUP BY 1
+  UNION ALL SELECT 0, NULL
+)
+SELECT coalesce(d.event_id, c.event_id) AS event_id, d.template_id,
+       coalesce(c.lines, 0) AS lines, coalesce(c.alerts, 0) AS alerts
+FROM dictionary d FULL OUTER JOIN counts c ON c.event_id = d.event_id
+"""
+
+HOURLY_ALERT_COUNTS_SQL = f"""
+SELECT date_trunc('hour', f.event_time) AS hour, count(*) AS lines, count(*) FILTER (WHERE s.label = 'Alert') AS alerts
+FROM ({FEATURES_SQL}) f JOIN ({SCORE_EVENTS_SQL}) s
+  ON s.kafka_partition = f.kafka_partition AND s.kafka_offset = f.kafka_offset
+GROUP BY 1
+"""
+
+UNMATCHED_CONTENTS_SQL = f"""
+SELECT l.content, count(*) AS lines, count(DISTINCT l.node) AS nodes, min(l.event_time) AS first_time
+FROM ({LINES_SQL}) l
+JOIN ({ASSIGN_EVENT_IDS_SQL}) i ON i.kafka_partition = l.kafka_partition AND i.kafka_offset = l.kafka_offset
+WHERE l.reject_reason IS NULL AND i.event_id = 0
+GROUP BY l.content
+"""

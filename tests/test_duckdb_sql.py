@@ -43,6 +43,13 @@ CASES = [
     ("late_records", L.late_records, L.LATE_RECORDS_SQL, False),
     ("decompose_locations", L.decompose_locations, L.DECOMPOSE_LOCATIONS_SQL, False),
     ("assign_event_ids", L.assign_event_ids, L.ASSIGN_EVENT_IDS_SQL, False),
+    ("encode_ordinals", L.encode_ordinals, L.ENCODE_ORDINALS_SQL, False),
+    ("encode_one_hot", L.encode_one_hot, L.ENCODE_ONE_HOT_SQL, False),
+    ("build_features", L.build_features, L.BUILD_FEATURES_SQL, False),
+    ("score_events", L.score_events, L.SCORE_EVENTS_SQL, False),
+    ("template_frequency", L.template_frequency, L.TEMPLATE_FREQUENCY_SQL, False),
+    ("hourly_alert_counts", L.hourly_alert_counts, L.HOURLY_ALERT_COUNTS_SQL, False),
+    ("unmatched_contents", L.unmatched_contents, L.UNMATCHED_CONTENTS_SQL, False),
 ]
 
 
