@@ -43,11 +43,6 @@ def utc_micros(ts_ntz: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts_ntz)
 
 
-def lag_seconds(delivered: Column, written_ntz: Column) -> Column:
-    """Delivery time (an instant) minus a zone-less UTC time, in seconds with microsecond precision."""
-    return (F.unix_micros(delivered) - utc_micros(written_ntz)) / F.lit(1_000_000.0)
-
-
 def epoch_seconds_text_to_ntz(text: Column) -> Column:
     """Epoch seconds written as ASCII digits, as a zone-less UTC time.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasflow.functions.locations import (
-    LOCATION_PARTS, control_io_code, digits_or_minus_one, location_columns, location_parts, node_no_code,
+    control_io_code, digits_or_minus_one, location_columns, location_parts, node_no_code,
     node_no_valid, node_type_code, one_hot, type_code,
 )
 from rasflow.schemas import CHANNELS, COMPONENTS, FEATURES, LEVELS
@@ -74,6 +74,3 @@ def add_features(df: DataFrame, event_id: str = "event_id", node: str = "node",
     out = located.select("_keep", *[c.alias(n) for n, c in cols.items()])
     return out.select(*[F.col("_keep")[c].alias(c) for c in keep], *FEATURES)
 
-
-def location_part_names() -> list[str]:
-    return list(LOCATION_PARTS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rasflow.functions.templates import event_number
 from rasflow.functions.text import clean_line
 from rasflow.operators.matching import MAX_TEMPLATES
 
@@ -75,5 +74,3 @@ def read_templates_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("EventId").alias("template_id"), F.col("EventTemplate").alias("template"),
         ordinal.cast("int").alias("ordinal"), ids.alias("event_id"))
 
-
-__all__ = ["event_number"]

@@ -8,14 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from rasflow.plans import dashboards, lines, model
 from rasflow.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
 def medium():
-    path = data_dir("sf0.01")
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     if not os.path.isdir(path):
         pytest.skip("no sf0.01 tables")
     return path
