@@ -39,16 +39,13 @@ def validate_records(records: DataFrame) -> DataFrame:
     return validate_features(stored_feature_inputs(records))
 
 
-def write_validated(validated: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid records to one table and the rest, with their failing
-    columns, to a quarantine table (one pass over the input per table)."""
-    cols = [c for c in validated.columns if c not in ("valid", "bad_columns")]
-    (validated.filter("valid").select(*[F.col(c) for c in cols])
-     .withColumnRenamed("eventId", "eventID")
-     .write.mode("overwrite").parquet(valid_path))
-    (validated.filter(~F.col("valid")).select(*cols, "bad_columns")
-     .withColumnRenamed("eventId", "eventID")
-     .write.mode("overwrite").parquet(quarantine_path))
+def write_validated(validated: DataFrame, path: str) -> tuple[str, str]:
+    """Write valid records and quarantined ones (with their failing columns)
+    in one pass, as the ``valid=true`` and ``valid=false`` partitions of
+    ``path``.  Returns the two table paths."""
+    (validated.withColumnRenamed("eventId", "eventID")
+     .write.mode("overwrite").partitionBy("valid").parquet(path))
+    return f"{path}/valid=true", f"{path}/valid=false"
 
 
 def validate_feature_records(spark: SparkSession, root: str) -> DataFrame:
@@ -58,12 +55,9 @@ def validate_feature_records(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     base = new_work_path(spark, "validate_feature_records")
-    valid_path, quarantine_path = f"{base}/valid", f"{base}/quarantine"
-    write_validated(validate_records(t.parsed_logs), valid_path, quarantine_path)
-    valid = spark.read.parquet(valid_path).select(
-        "id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("bad_columns"))
-    bad = spark.read.parquet(quarantine_path).select("id", F.lit(False).alias("valid"), "bad_columns")
-    return valid.unionByName(bad)
+    write_validated(validate_records(t.parsed_logs), base)
+    stored = spark.read.parquet(base)
+    return stored.select("id", F.col("valid").cast("boolean").alias("valid"), "bad_columns")
 
 
 # --- the same results in DuckDB SQL (tables registered under their names), for tests -------------

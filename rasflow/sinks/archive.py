@@ -24,12 +24,12 @@ def archive_rows(df: DataFrame, message: str, ts: str) -> DataFrame:
 def write_archive(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write ``value`` as text lines under ``year=/month=/day=/hour=/minute=`` folders.
 
-    Rows are first clustered by minute so each minute folder gets one file
-    per write instead of one per task; tasks commit their files directly
-    (committer algorithm 2), which matters when a write creates one folder
-    per minute.
+    Each task writes the minutes it holds, so a burst minute is spread over
+    as many tasks as its rows came in (no shuffle that would put one hot
+    minute in one task); tasks commit their files directly (committer
+    algorithm 2), which matters when a write creates one folder per minute.
     """
-    (rows.repartition(*ARCHIVE_PARTS).write.mode(mode)
+    (rows.write.mode(mode)
      .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy(*ARCHIVE_PARTS).text(path))
 
