@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # ASCII whitespace as a Java regex class: space, tab, LF, VT, FF, CR.
 ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
 
-_OUTER_WS = f"^{ASCII_WS}+|{ASCII_WS}+$"
+# The same characters as a plain string.
+ASCII_WS_CHARS = " \t\n\x0b\x0c\r"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -20,12 +21,15 @@ def decode_utf8(value: Column) -> Column:
     """
     s = value.cast("string")
     return F.when(F.is_valid_utf8(s), s).otherwise(
-        F.regexp_replace(F.make_valid_utf8(s), "�", ""))
+        F.regexp_replace(F.make_valid_utf8(s), "\ufffd", ""))
 
 
 def strip_ascii(s: Column) -> Column:
-    """Remove leading and trailing ASCII whitespace (not Unicode spaces)."""
-    return F.regexp_replace(s, _OUTER_WS, "")
+    """Remove leading and trailing ASCII whitespace (not Unicode spaces).
+
+    ``btrim`` with an explicit character set: no regular expression.
+    """
+    return F.btrim(s, F.lit(ASCII_WS_CHARS))
 
 
 def clean_line(value: Column) -> Column:
