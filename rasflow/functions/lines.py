@@ -70,10 +70,16 @@ def structure_stages(line: Column) -> list[dict[str, Column]]:
     columns start with ``_``.
     """
     kind, head, tail = _marker_split(line)
-    split_head = F.split(F.regexp_replace(F.col("_head"), HEAD_RE + "(?s:.*)", "$1\t$2\t$3\t$4\t$5"), "\t")
-    split_tail = F.split(F.regexp_replace(F.col("_tail"), TAIL_RE, "$1\t$2\t$3"), "\t", 3)
-    head_ok = F.col("_head").rlike(HEAD_RE)
-    tail_ok = F.col("_tail").rlike(TAIL_RE)
+    # One pattern pass per part: a match is rewritten to a start mark and its
+    # groups joined by tabs; a text that does not match comes back unchanged,
+    # so it starts with the mark only if it already did.
+    mark = "\u0001"
+    head_out = F.regexp_replace(F.col("_head"), HEAD_RE + "(?s:.*)", mark + "$1\t$2\t$3\t$4\t$5")
+    tail_out = F.regexp_replace(F.col("_tail"), TAIL_RE, mark + "$1\t$2\t$3")
+    head_ok = F.startswith(F.col("_head_out"), F.lit(mark)) & ~F.startswith(F.col("_head"), F.lit(mark))
+    tail_ok = F.startswith(F.col("_tail_out"), F.lit(mark)) & ~F.startswith(F.col("_tail"), F.lit(mark))
+    split_head = F.split(F.substr(F.col("_head_out"), F.lit(2)), "\t")
+    split_tail = F.split(F.substr(F.col("_tail_out"), F.lit(2)), "\t", 3)
 
     def h(i: int) -> Column:
         return F.get(F.col("_h"), i)
@@ -88,7 +94,8 @@ def structure_stages(line: Column) -> list[dict[str, Column]]:
              .when(~F.col("_head_ok"), F.lit("head")))
     return [
         {"_kind": kind, "_head": head, "_tail": tail},
-        {"_tail_ok": tail_ok, "_head_ok": head_ok,
+        {"_head_out": head_out, "_tail_out": tail_out},
+        {"_tail_ok": F.coalesce(tail_ok, F.lit(False)), "_head_ok": F.coalesce(head_ok, F.lit(False)),
          "_h": F.when(head_ok, split_head), "_t": F.when(tail_ok, split_tail)},
         {"reject_stage": stage, "timestamp": h(0), "date": h(1), "node": node, "time": h(3),
          "nodeRepeat": F.when((node == "-") | repeated.isNull(), F.lit("-")).otherwise(repeated),
