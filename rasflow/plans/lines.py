@@ -538,3 +538,27 @@ JOIN ({ASSIGN_EVENT_IDS_SQL}) i ON i.kafka_partition = l.kafka_partition AND i.k
 WHERE l.reject_reason IS NULL AND i.event_id = 0
 GROUP BY l.content
 """
+
+
+def node_alert_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per node and calendar day of the lines: lines, forest alerts, alerts per
+    thousand lines, and the node's own rate over all days for comparison.
+
+    ``ratio`` is the day's rate over the node's overall rate (null when the
+    node never alerts), so a location whose alert rate jumps stands out.
+    Counts are aggregated per (node, day) first; the node totals come from
+    a window over those rows, at most one per day, however many lines a hot
+    node writes.
+    """
+    from pyspark.sql import Window
+
+    events = labelled_events(Tables(spark, root))
+    daily = events.groupBy("node", F.col("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("label") == ALERT).alias("alerts"))
+    node = Window.partitionBy("node")
+    rate = F.col("alerts") * 1000.0 / F.col("lines")
+    baseline = F.sum("alerts").over(node) * 1000.0 / F.sum("lines").over(node)
+    out = daily.select("node", "day", "lines", "alerts", rate.alias("alerts_per_1000"),
+                       baseline.alias("node_alerts_per_1000"))
+    return out.withColumn("ratio", F.when(F.col("node_alerts_per_1000") > 0,
+                                          F.col("alerts_per_1000") / F.col("node_alerts_per_1000")))

@@ -147,3 +147,29 @@ def test_daily_template_share(spark, root):
     got = {(r["date"], r["event_id"]): (r["lines"], round(r["share"], 12))
            for r in L.daily_template_share(spark, root).collect()}
     assert got == {k: (n, round(n / days[k[0]], 12)) for k, n in per.items()}
+
+
+def test_node_alert_rate(spark, small):
+    from collections import defaultdict
+
+    ts, trees = templates(small), forest(small)
+    n = len(trees)
+    per = defaultdict(lambda: [0, 0])
+    for _, (_, reason, f) in expected_lines(small).items():
+        if reason is None:
+            row = {**bf.ordinals(f), **bf.one_hot(f),
+                   "eventId": bf.event_number(bf.first_template(f["content"], ts)[0])}
+            per[(f["node"], bf.calendar_date(f["date"]))][0] += 1
+            per[(f["node"], bf.calendar_date(f["date"]))][1] += int(bf.forest_sum(trees, row) > n / 2)
+    totals = defaultdict(lambda: [0, 0])
+    for (node, _), (lines_, alerts) in per.items():
+        totals[node][0] += lines_
+        totals[node][1] += alerts
+    got = {(r["node"], r["day"]): r for r in L.node_alert_rate(spark, small).collect()}
+    assert set(got) == set(per)
+    for k, (lines_, alerts) in per.items():
+        r = got[k]
+        assert (r["lines"], r["alerts"]) == (lines_, alerts)
+        base = totals[k[0]][1] * 1000.0 / totals[k[0]][0]
+        assert abs(r["node_alerts_per_1000"] - base) < 1e-9
+        assert (r["ratio"] is None) == (base == 0)
