@@ -42,34 +42,36 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float,
-                 metric: bool) -> DataFrame:
+                 turns: int = 3) -> DataFrame:
     """Groups of similar nodes among those that share a bucket: ``(node, component)``.
 
     ``buckets`` holds ``(bucket, node)``; ``compare`` adds ``similarity`` to pairs ``(a, b)``. Two nodes
     of one bucket with a similarity of at least ``threshold`` always end up in the same group, without
-    comparing all pairs of a bucket. First every member is compared with its bucket's pivot. Only
-    members that are not similar to the pivot are then compared with the rest, and only with nodes
-    of another group. If ``1 - similarity`` is a ``metric``, the triangle inequality spares pairs whose
-    distances to the pivot differ too much.
+    comparing all pairs of a bucket: in each turn, every bucket names a pivot, and its members that are not yet
+    in the pivot's group are compared with it. Few members are left outside their bucket's largest group
+    after that, and these are compared with all members of other groups.
     """
-    buckets = stored(buckets.distinct(), "buckets")
-    pivots = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(pivots.select("bucket", "pivot"), "bucket"), "members")
-    near = stored(compare(members.where("node <> pivot")
-                          .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()), "compared")
-    first = near.where(F.col("similarity") >= threshold).select("a", "b")
-    groups = connected_components(first)
-
-    measured = members.join(near.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "similarity"),
-                            ["pivot", "node"])
-    measured = stored(measured.join(groups, "node", "left")
-                      .select("bucket", "node", "similarity", F.coalesce("component", "node").alias("group")), "measured")
-    apart = measured.where(F.col("similarity") < threshold).select(
-        "bucket", F.col("node").alias("a"), F.col("similarity").alias("sa"), F.col("group").alias("ga"))
-    rest = measured.select("bucket", F.col("node").alias("b"), F.col("similarity").alias("sb"), F.col("group").alias("gb"))
-    pairs = apart.join(rest, "bucket").where("ga <> gb")
-    if metric:
-        pairs = pairs.where(F.abs(F.col("sa") - F.col("sb")) <= 1 - threshold + 1e-9)
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    second = compare(pairs).where(F.col("similarity") >= threshold).select("a", "b")
-    return connected_components(first.union(second))
+    buckets = buckets.repartition("bucket")  # once, for the counts and for the members
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(buckets.join(sizes, "bucket", "left_semi"), "members")
+    labelled, stars, done = members.withColumn("group", F.col("node")), None, None
+    for turn in range(turns + 1):
+        if turn < turns:
+            order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+            other = labelled.groupBy("bucket").agg(F.min_by("node", order).alias("other"), F.min_by("group", order).alias("theirs"))
+            apart = labelled
+        else:
+            counts = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+            largest = counts.groupBy("bucket").agg(F.max_by("group", "n").alias("largest"))
+            apart = labelled.join(largest, "bucket").where("group <> largest").drop("largest")
+            other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"))
+        pairs = apart.join(other, "bucket").where("group <> theirs").select(
+            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        compared = stored(compare(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti")), "compared")
+        links = compared.where(F.col("similarity") >= threshold).select("a", "b")
+        stars = connected_components(links if stars is None else links.union(stars.toDF("a", "b")))
+        done = compared.select("a", "b") if done is None else done.union(compared.select("a", "b"))
+        if turn < turns:
+            labelled = stored(members.join(stars, "node", "left")
+                              .select("bucket", "node", F.coalesce("component", "node").alias("group")), "labelled")
+    return stars
