@@ -23,7 +23,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the step between neighbouring places in a hash, and their inverses."""
+
     def of(base: int) -> np.ndarray:
         steps = np.full(1 << log_size, base, np.uint64)
         steps[0] = 1
@@ -63,7 +65,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[:-1] = space[1:]
     starts = np.flatnonzero(~space & (before | edge[:-1]))
     ends = np.flatnonzero(~space & (after | edge[1:])) + 1
-    power, inverse = _powers(max(16, (n - 1).bit_length()))
+    power, inverse = powers(max(16, (n - 1).bit_length()))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_CODES[_LOWER[data]] * power[:n], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
