@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasflow.llm.storage import stored
@@ -74,13 +74,16 @@ def fit_letters(docs: DataFrame) -> LetterModel:
     return LetterModel(texts)
 
 
-def _normal(weights: Column) -> Column:
-    total = F.aggregate(weights, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(weights, lambda x: x / total)
+def _posterior(logs: np.ndarray) -> np.ndarray:
+    """Chances from log weights, row by row."""
+    chance = np.exp(logs - logs.max(1, keepdims=True))
+    return chance / chance.sum(1, keepdims=True)
 
 
-def _posterior(logs: Column) -> Column:
-    return _normal(F.transform(logs, lambda x: F.exp(x - F.array_max(logs))))
+def _smoothed(counts: np.ndarray, own: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """A key's languages without the row itself, filled up with ``PRIOR_PAGES`` of the wider ``prior``."""
+    counts = np.maximum(counts - own, 0) + PRIOR_PAGES * prior
+    return counts / counts.sum(1, keepdims=True)
 
 
 def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
@@ -94,52 +97,51 @@ def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     n = len(model.languages)
-    names = F.array(*[F.lit(x) for x in model.languages])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             logs = [shared.value.likelihoods(data, offsets) for _, _, data, offsets in chunks(batch["text"])]
-            values = pa.array(np.concatenate(logs).ravel() if logs else np.zeros(0))
+            logs = np.concatenate(logs) if logs else np.zeros((0, n))
+            own = np.where(logs.any(1, keepdims=True), _posterior(logs), 0.0)
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["declared"], batch["suffix"], batch["host"], _lists(logs), _lists(own)],
+                                             names=["id", "declared", "suffix", "host", "logs", "own"])
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array(shared.value.languages, object)
+        for batch in batches:
+            logs, own, declared, suffix, host = (
+                batch[c].flatten().to_numpy().reshape(-1, n) for c in ("logs", "own", "by_declared", "by_suffix", "by_host"))
+            prior = _smoothed(host, own, _smoothed(suffix, own, every))
+            said = _smoothed(declared, own, every) / every  # what the declaration adds to the languages in general
+            chance = _posterior(logs + np.log(prior) + np.log(said))
+            blank = ~logs.any(1)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["declared"], batch["suffix"], batch["host"],
-                 pa.ListArray.from_arrays(pa.array(range(0, n * len(batch) + 1, n), pa.int32()), values)],
-                names=["id", "declared", "suffix", "host", "logs"])
+                [batch["id"], pa.array(np.where(blank, OTHER, names[chance.argmax(1)]), pa.string()),
+                 pa.array(np.where(blank, 1.0, chance.max(1))), pa.array(np.where(blank, OTHER, names[own.argmax(1)]), pa.string()),
+                 batch["declared"]], names=["id", "language", "probability", "letters", "declared"])
 
     clean = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("declared", "suffix", "host")]
     measured = stored(rows.select(F.col("id").cast("long"), "text", *clean).mapInArrow(
-        measure, "id long, declared string, suffix string, host string, logs array<double>"), "letters")
-    measured = measured.withColumn("own", F.when(F.array_min("logs") < 0, _posterior(F.col("logs"))).otherwise(
-        F.array(*[F.lit(0.0)] * n)))
+        measure, "id long, declared string, suffix string, host string, logs array<double>, own array<double>"), "letters")
 
     def sums(prefix: str, *keys: str) -> DataFrame:
         """Expected rows of each language per key, from the texts alone."""
         parts = [F.sum(F.col("own")[i]).alias(f"_{i}") for i in range(n)]
         return measured.groupBy(*keys).agg(*parts).select(*keys, F.array(*[f"_{i}" for i in range(n)]).alias(prefix))
 
-    total = sums("every").collect()
-    every = [(x or 0.0) + 1.0 for x in total[0]["every"]]
-    wide = F.array(*[F.lit(x / sum(every)) for x in every])
-
-    def smoothed(counts: str, prior: Column) -> Column:
-        others = F.zip_with(counts, "own", lambda x, own: F.greatest(x - own, F.lit(0.0)))
-        return _normal(F.zip_with(others, prior, lambda x, p: x + PRIOR_PAGES * p))
-
-    fused = (measured.join(sums("by_declared", "declared"), "declared").join(sums("by_suffix", "suffix"), "suffix")
-             .join(sums("by_host", "host", "suffix"), ["host", "suffix"]))
-    fused = fused.withColumn("suffix_prior", smoothed("by_suffix", wide))
-    fused = fused.withColumn("prior", smoothed("by_host", F.col("suffix_prior")))
-    # What the declaration adds to the rows' languages in general.
-    fused = fused.withColumn("said", F.zip_with(smoothed("by_declared", wide), wide, lambda p, q: F.log(p / q)))
-    logs = F.zip_with(F.zip_with("logs", "prior", lambda x, p: x + F.log(p)), "said", lambda x, s: x + s)
-    fused = fused.withColumn("chance", _posterior(logs))
-    blank = F.array_min("logs") >= 0
-
-    def likeliest(values: str) -> Column:
-        return F.when(blank, OTHER).otherwise(F.element_at(names, F.array_position(values, F.array_max(values)).cast("int")))
-
-    return fused.select("id", likeliest("chance").alias("language"),
-                        F.when(blank, 1.0).otherwise(F.array_max("chance")).alias("probability"),
-                        likeliest("own").alias("letters"), F.nullif("declared", F.lit("")).alias("declared"))
+    every = np.array([(x or 0.0) + 1.0 for x in sums("every").first()["every"]])
+    every /= every.sum()
+    joined = (measured.join(sums("by_declared", "declared"), "declared").join(sums("by_suffix", "suffix"), "suffix")
+              .join(sums("by_host", "host", "suffix"), ["host", "suffix"]))
+    return (joined.select("id", "declared", "logs", "own", "by_declared", "by_suffix", "by_host")
+            .mapInArrow(fuse, "id long, language string, probability double, letters string, declared string")
+            .withColumn("declared", F.nullif("declared", F.lit(""))))
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column."""
+    n = values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(range(0, values.size + 1, n), pa.int32()), pa.array(values.ravel()))
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
