@@ -17,7 +17,7 @@ from rasflow.sources.tables import read_table
 
 COSINE = 0.95
 #: Filters that a vector passes on average, and vectors that pass a filter. The number of filters follows from both.
-FILTERS_PER_VECTOR, VECTORS_PER_FILTER = 24, 300
+FILTERS_PER_VECTOR, VECTORS_PER_FILTER = 32, 300
 #: Vectors that one comparison loads at a time; fuller filters are compared in several blocks.
 BLOCK = 1000
 
