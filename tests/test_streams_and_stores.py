@@ -11,6 +11,8 @@ from rasflow.operators.sessions import gap_sessions
 from rasflow.plans import jobs, lines, streams
 from rasflow.schemas import ALERT, EVENT_COLUMNS
 from rasflow.sources.tables import Tables
+from rasflow.streaming import jobs as streaming
+from rasflow.streaming.sources import TopicSource
 
 
 def bag(df, cols):
@@ -51,6 +53,27 @@ def test_stream_counts_windows_and_sessions_equal_batch(spark, small):
     assert bag(streams.stream_alert_sessions(spark, small), cols) == bag(batch, cols)
 
 
+def test_no_line_is_lost_when_partitions_arrive_one_after_the_other(spark, small, tmp_path):
+    """One file per topic partition and one file per batch: each partition starts weeks behind the last one's end."""
+    t = Tables(spark, small)
+    for k in range(6):
+        t.log_records.where(F.col("kafka_partition") == k).coalesce(1).write.mode("append").parquet(str(tmp_path / "capture"))
+    source = TopicSource(folder=str(tmp_path / "capture"), max_files_per_trigger=1)
+    cols = ["kafka_partition", "kafka_offset", "value"]
+    streaming.start_record_dedupe(spark, source, str(tmp_path / "records"), str(tmp_path / "c1"), available_now=True).awaitTermination()
+    assert bag(spark.read.parquet(str(tmp_path / "records")), cols) == bag(lines.dedupe_log_records(spark, small), cols)
+
+    streaming.start_anomaly_stream(spark, source, t.templates, t.forest, str(tmp_path / "events"), str(tmp_path / "rejects"),
+                                   str(tmp_path / "c2"), available_now=True).awaitTermination()
+    assert bag(streaming.read_event_store(spark, str(tmp_path / "events")), NO_TIME) == \
+        bag(lines.to_event_rows_plan(spark, small), NO_TIME)
+
+    streaming.start_windowed_alerts(spark, source, t.templates, t.forest, str(tmp_path / "windows"), str(tmp_path / "c3"),
+                                    available_now=True).awaitTermination()
+    cols = ["window_start", "lines", "alerts"]
+    assert bag(streaming.read_windows(spark, str(tmp_path / "windows")), cols) == bag(streams.stream_windowed_alerts(spark, small), cols)
+
+
 def test_fan_out_sinks_agree(spark, small):
     out = streams.stream_fan_out(spark, small)
     topic = out.filter("sink = 'topic'")
