@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasflow.llm.storage import stored
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float,
-                 turns: int = 3) -> DataFrame:
+                 turns: int = 3, likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Groups of similar nodes among those that share a bucket: ``(node, component)``.
 
     ``buckets`` holds ``(bucket, node)``; ``compare`` adds ``similarity`` to pairs ``(a, b)``. Two nodes
@@ -50,7 +50,10 @@ def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame],
     comparing all pairs of a bucket: in each turn, every bucket names a pivot, and its members that are not yet
     in the pivot's group are compared with it. Few members are left outside their bucket's largest group
     after that, and these are compared with all members of other groups.
+
+    With ``likely``, ``buckets`` also has a ``sketch`` of each node, and only pairs whose sketches pass are compared.
     """
+    sketch = [] if likely is None else ["sketch"]
     buckets = buckets.repartition("bucket")  # once, for the counts and for the members
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(sizes, "bucket", "left_semi"), "members")
@@ -58,14 +61,19 @@ def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame],
     for turn in range(turns + 1):
         if turn < turns:
             order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
-            other = labelled.groupBy("bucket").agg(F.min_by("node", order).alias("other"), F.min_by("group", order).alias("theirs"))
+            other = labelled.groupBy("bucket").agg(F.min_by("node", order).alias("other"), F.min_by("group", order).alias("theirs"),
+                                                   *[F.min_by(c, order).alias("_other") for c in sketch])
             apart = labelled
         else:
             counts = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n"))
             largest = counts.groupBy("bucket").agg(F.max_by("group", "n").alias("largest"))
             apart = labelled.join(largest, "bucket").where("group <> largest").drop("largest")
-            other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"))
-        pairs = apart.join(other, "bucket").where("group <> theirs").select(
+            other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"),
+                                    *[F.col(c).alias("_other") for c in sketch])
+        pairs = apart.join(other, "bucket").where("group <> theirs")
+        if likely is not None:
+            pairs = pairs.where(likely(F.col("sketch"), F.col("_other")))
+        pairs = pairs.select(
             F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         compared = stored(compare(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti")), "compared")
         links = compared.where(F.col("similarity") >= threshold).select("a", "b")
@@ -73,5 +81,5 @@ def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame],
         done = compared.select("a", "b") if done is None else done.union(compared.select("a", "b"))
         if turn < turns:
             labelled = stored(members.join(stars, "node", "left")
-                              .select("bucket", "node", F.coalesce("component", "node").alias("group")), "labelled")
+                              .select("bucket", "node", *sketch, F.coalesce("component", "node").alias("group")), "labelled")
     return stars

@@ -18,8 +18,10 @@ LEAST_WORDS, MOST_WORDS = 5, 30_000
 #: Bit ranges of the 63-bit SimHash. Two lines are candidates if they agree in two of the ranges, which
 #: holds for every pair that differs in at most three bits.
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
+#: Lines whose SimHashes differ in more bits are not compared word by word. Candidates with a fifth of their words
+#: changed differ in about 8 bits.
+MOST_BITS = 14
 _PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\*#_=+~`^%$&@-\t\r"
-_LANES = 1 | 1 << 21 | 1 << 42
 
 
 def normalized(line: Column) -> Column:
@@ -27,58 +29,62 @@ def normalized(line: Column) -> Column:
     return F.btrim(F.translate(F.lower(line), _PUNCTUATION, " " * len(_PUNCTUATION)))
 
 
-def _simhash(sums: list[str], words: str) -> Column:
-    """Each bit is 1 if most of the line's words have it. Every sum counts three bits, 21 places apart."""
-    half = F.lit((1 << 20) - 1) - F.floor(F.col(words) / 2)
-    bits = [F.shiftleft(F.shiftright(F.col(s) + half * F.lit(_LANES), 20).bitwiseAND(F.lit(_LANES)), i)
-            for i, s in enumerate(sums)]
-    return reduce(Column.bitwiseOR, bits)
+def simhash(hashes: Column, width: int) -> Column:
+    """Each of 63 bits is 1 if more than half of the ``hashes`` have it.
+
+    Every sum counts the bits that lie ``width`` places apart, for fewer than 2^(width - 1) hashes.
+    """
+    lanes = F.lit(sum(1 << place for place in range(0, 64, width)))
+    half = (F.lit((1 << width - 2) - 1) - F.floor(F.size(hashes) / 2)) * lanes
+
+    def bits(i: int) -> Column:
+        total = F.aggregate(hashes, F.lit(0).cast("long"), lambda sum_, h: sum_ + F.shiftrightunsigned(h, i).bitwiseAND(lanes))
+        return F.shiftleft(F.shiftrightunsigned(total + half, width - 2).bitwiseAND(lanes), i)
+
+    return reduce(Column.bitwiseOR, [bits(i) for i in range(width)]).bitwiseAND(F.lit((1 << 63) - 1))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, node, list`` of every line that is not blank: its number from 0, the hash of its normal form, its words.
+    """``doc_id, line, node, code, simhash`` of every line that is not blank.
 
-    A line of punctuation only is its own normal form.
+    ``line`` is its number from 0 and ``node`` the hash of its normal form; a line of punctuation only is its own normal
+    form. ``code`` has a letter for each word. It and ``simhash`` are null for lines that are only compared for equality.
     """
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     lines = lines.select("doc_id", "line", F.btrim("raw").alias("raw"), normalized(F.col("raw")).alias("plain"))
-    return lines.where("raw <> ''").select(
+    words = F.filter(F.split("plain", " "), lambda w: w != "")
+    lines = lines.where("raw <> ''").select(
         "doc_id", "line", F.xxhash64(F.when(F.col("plain") == "", F.col("raw")).otherwise(F.col("plain"))).alias("node"),
-        F.split(F.regexp_replace("plain", " {2,}", " "), " ").alias("list"))
+        F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
+    fuzzy = F.size("hashes").between(LEAST_WORDS, MOST_WORDS)
+    letters = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
+    return lines.select("doc_id", "line", "node", F.when(fuzzy, letters).alias("code"),
+                        F.when(fuzzy & (F.size("hashes") < 128), simhash(F.col("hashes"), 8))
+                        .when(fuzzy, simhash(F.col("hashes"), 16)).alias("simhash"))
 
 
-def line_signatures(lines: DataFrame) -> DataFrame:
-    """``node, words, simhash`` of the distinct lines that are long enough for a fuzzy comparison."""
-    words = lines.where(F.size("list").between(LEAST_WORDS, MOST_WORDS)).select(
-        "doc_id", "line", "node", F.explode("list").alias("word")).withColumn("hash", F.xxhash64("word"))
-    sums = [f"s{i}" for i in range(21)]
-    signed = words.groupBy("doc_id", "line", "node").agg(
-        F.count("*").alias("words"),
-        *[F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(_LANES))).alias(s) for i, s in enumerate(sums)])
-    return (signed.select("node", F.col("words").cast("int").alias("words"), _simhash(sums, "words").alias("simhash"))
-            .groupBy("node").agg(F.min("words").alias("words"), F.min("simhash").alias("simhash")))
+def could_be_similar(a: Column, b: Column) -> Column:
+    """Whether the SimHashes and lengths of two lines leave room for an edit similarity of ``SIMILARITY``."""
+    return (F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= MOST_BITS) & (
+        F.least(a["words"], b["words"]) >= SIMILARITY * F.greatest(a["words"], b["words"]))
 
 
-def edit_similarity(pairs: DataFrame, signatures: DataFrame, codes: DataFrame) -> DataFrame:
+def edit_similarity(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Adds ``similarity`` to pairs of lines ``(a, b)``: 1 less the share of words to edit to turn one into the other.
 
-    Pairs whose SimHashes differ in over a quarter of their bits, or whose lengths alone rule out 0.8, get 0.
-    ``codes`` has a letter for each word of a line, so that the letters to edit are the words to edit.
+    The letters to edit in the lines' codes are the words to edit. Pairs below ``SIMILARITY`` get 0.
     """
     pairs = stored(pairs, "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = stored(lines.select("node", "code").join(needed, "node", "left_semi").groupBy("node").agg(F.min("code").alias("code")),
+                   "codes")
     for side in ("a", "b"):
-        pairs = pairs.join(signatures.select(F.col("node").alias(side), F.col("simhash").alias(f"s{side}"),
-                                             F.col("words").alias(f"w{side}")), side)
-    alike = (F.bit_count(F.col("sa").bitwiseXOR(F.col("sb"))) <= 16) & (
-        F.least("wa", "wb") >= SIMILARITY * F.greatest("wa", "wb"))
-    pairs = stored(pairs.select("a", "b", alike.alias("alike"), F.greatest("wa", "wb").alias("longest")), "pairs")
-    close = pairs.where("alike")
-    needed = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
-    texts = stored(codes.join(needed, "node", "left_semi").groupBy("node").agg(F.min("code").alias("code")), "codes")
-    for side in ("a", "b"):
-        close = close.join(texts.select(F.col("node").alias(side), F.col("code").alias(f"c{side}")), side)
-    return close.select("a", "b", (1 - F.levenshtein("ca", "cb") / F.col("longest")).alias("similarity")).union(
-        pairs.where("not alike").select("a", "b", F.lit(0.0)))
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("code").alias(f"c{side}")), side)
+    longest = F.greatest(F.length("ca"), F.length("cb"))
+    most = F.floor(longest * (1 - SIMILARITY) + 1e-6).cast("int")
+    edits = F.call_function("levenshtein", F.col("ca"), F.col("cb"), most)  # -1 beyond the most that count
+    return pairs.select("a", "b", longest.alias("longest"), edits.alias("edits")).select(
+        "a", "b", F.when(F.col("edits") < 0, 0.0).otherwise((F.col("longest") - F.col("edits")) / F.col("longest")).alias("similarity"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -88,18 +94,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     by an edit similarity of at least 0.8, words being the units. Of each linked group, the occurrence in the smallest doc_id
     stays, there the first one. Blank lines always stay. Rows that share a doc_id, or have none, count as one document.
     """
-    lines = text_lines(docs)
-    letters = F.array_join(F.transform("list", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
-    coded = stored(lines.select("doc_id", "line", "node", letters.alias("code")), "lines")
-    signatures = stored(line_signatures(lines), "signatures")
+    lines = stored(text_lines(docs), "lines")
+    signatures = lines.where("simhash is not null").groupBy("node").agg(F.min("simhash").alias("simhash"),
+                                                                           F.min(F.length("code")).alias("words"))
 
     def block(start: int, width: int) -> Column:
         return F.shiftright("simhash", start).bitwiseAND(F.lit((1 << width) - 1))
 
-    keys = F.array(*[F.xxhash64(F.lit(i), block(*x), block(*y)) for i, (x, y) in enumerate(combinations(BLOCKS, 2))])
-    groups = link_buckets(signatures.select(F.explode(keys).alias("bucket"), "node"),
-                          lambda pairs: edit_similarity(pairs, signatures, coded), SIMILARITY, turns=1)
-    placed = coded.select("doc_id", "line", "node").join(groups, "node", "left").select(
+    keys = F.array(*[(F.shiftleft(F.lit(i) * F.lit(1 << 13) + block(*x), 13) + block(*y)).cast("int")
+                     for i, (x, y) in enumerate(combinations(BLOCKS, 2))])
+    groups = link_buckets(signatures.select(F.explode(keys).alias("bucket"), "node", F.struct("simhash", "words").alias("sketch")),
+                          lambda pairs: edit_similarity(pairs, lines), SIMILARITY, turns=1,
+                          likely=could_be_similar)
+    placed = lines.select("doc_id", "line", "node").join(groups, "node", "left").select(
         "doc_id", "line", F.coalesce("component", "node").alias("group"))
     placed = stored(placed, "placed")
     first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -71,6 +71,13 @@ def test_edited_lines_count_as_repeats(spark):
     assert all(r.doc_id >= 20 for r in removed) and len(removed) >= 16
 
 
+def test_simhash_is_the_majority_of_every_bit(spark):
+    hashes = F.transform(F.sequence(F.lit(1), (F.col("id") % 122 + 5).cast("int")), lambda i: F.xxhash64(i, F.col("id")))
+    rows = spark.range(250).select(hashes.alias("h")).select("h", lines.simhash(F.col("h"), 8).alias("x"), lines.simhash(F.col("h"), 16).alias("y"))
+    for h, x, y in rows.collect():
+        assert x == y == sum(1 << i for i in range(63) if 2 * sum(v >> i & 1 for v in h) > len(h))
+
+
 def test_links_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(150, 16))
