@@ -71,13 +71,12 @@ def structure_stages(line: Column) -> list[dict[str, Column]]:
     """
     kind, head, tail = _marker_split(line)
     # One pattern pass per part: a match is rewritten to a start mark and its
-    # groups joined by tabs; a text that does not match comes back unchanged,
-    # so it starts with the mark only if it already did.
+    # groups joined by tabs; only a text that does not match comes back unchanged.
     mark = "\u0001"
     head_out = F.regexp_replace(F.col("_head"), HEAD_RE + "(?s:.*)", mark + "$1\t$2\t$3\t$4\t$5")
     tail_out = F.regexp_replace(F.col("_tail"), TAIL_RE, mark + "$1\t$2\t$3")
-    head_ok = F.startswith(F.col("_head_out"), F.lit(mark)) & ~F.startswith(F.col("_head"), F.lit(mark))
-    tail_ok = F.startswith(F.col("_tail_out"), F.lit(mark)) & ~F.startswith(F.col("_tail"), F.lit(mark))
+    head_ok = F.col("_head_out") != F.col("_head")
+    tail_ok = F.col("_tail_out") != F.col("_tail")
     split_head = F.split(F.substr(F.col("_head_out"), F.lit(2)), "\t")
     split_tail = F.split(F.substr(F.col("_tail_out"), F.lit(2)), "\t", 3)
 

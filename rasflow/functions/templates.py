@@ -71,7 +71,7 @@ def capture_regex(template: str, wildcard: str = WILDCARD) -> str:
     Lazy groups make each wildcard in turn take the shortest text that still
     lets the whole content match; the last one takes what remains.
     """
-    return "(?s)^" + "(.*?)".join(_java_quote(p) for p in template.split(wildcard)) + "$"
+    return "(?s)^" + "(.*?)".join(_java_quote(p) for p in template.split(wildcard)) + "\\z"
 
 
 def _first_word(template: Template) -> str | None:

@@ -13,7 +13,7 @@ def epoch_ntz() -> Column:
 MAX_EPOCH_SECOND = 253402300799
 
 _LINE_TIME_RE = ("^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})\\.([0-9]{2})\\.([0-9]{2})"
-                 "\\.([0-9]+)$")
+                 "\\.([0-9]+)\\z")
 
 
 def line_date(date_text: Column) -> Column:
@@ -48,7 +48,7 @@ def epoch_seconds_text_to_ntz(text: Column) -> Column:
 
     Null for anything that is not all digits or lies past year 9999.
     """
-    secs = F.when(text.rlike("^[0-9]+$") & (F.length(text) <= 12), text.try_cast("bigint"))
+    secs = F.when(text.rlike("^[0-9]+\\z"), text.try_cast("bigint"))
     secs = F.when(secs <= F.lit(MAX_EPOCH_SECOND), secs)
     return F.timestamp_add("SECOND", secs, epoch_ntz())
 

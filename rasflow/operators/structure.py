@@ -95,7 +95,7 @@ def structure_prefixed_lines(df: DataFrame, line: str = "line") -> DataFrame:
     staged = df.withColumn("_tok", F.split(strip_ascii(F.col(line)), _PREFIX_TOKENS))
     staged = staged.filter(F.size("_tok") >= 2)
     d, t = F.get(F.col("_tok"), 0), F.get(F.col("_tok"), 1)
-    ok_shape = d.rlike("^[0-9]{6}$") & t.rlike("^[0-9]{6}$")
+    ok_shape = d.rlike("^[0-9]{6}\\z") & t.rlike("^[0-9]{6}\\z")
     yy = F.substring(d, 1, 2).try_cast("int")
     year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
 

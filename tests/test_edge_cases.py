@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rasflow.functions.templates import Template
+from rasflow.functions.times import epoch_seconds_text_to_ntz
 from rasflow.operators.events import logs_view, structured_records
 from rasflow.operators.fallback import OK, PERMANENT, TRANSIENT, score_with_fallback
 from rasflow.operators.features import add_features, decompose_locations
@@ -71,6 +72,22 @@ def test_invalid_bytes_are_dropped_not_replaced(spark):
     assert r["content"] == "café  ok"
 
 
+def test_odd_characters_inside_fields(spark):
+    raw = b"\xff" + f"{P} {N} {T} {N} RAS \x01KERNEL INFO kept \ufffd sign".encode() + b"\xed\xa0\x80"
+    r = structured_records(records(spark, [raw])).first()
+    assert (r["reject_reason"], r["component"], r["content"]) == (None, "\x01KERNEL", "kept \ufffd sign")
+
+
+def test_whole_text_patterns_include_a_final_line_end(spark):
+    df = spark.createDataFrame([("machine check x\u0085",)], "content string")
+    assert extract_template_params(df, TEMPLATES).first()["params"] == ["x\u0085"]
+    prefixed = spark.createDataFrame([("081109\u0085 203615 x",)], "line string")
+    assert structure_prefixed_lines(prefixed).first()["reject_reason"] == "date"
+    times = spark.createDataFrame([("0000000000001",), ("1\n",), ("",), (None,)], "t string")
+    got = [r[0] for r in times.select(epoch_seconds_text_to_ntz(F.col("t"))).collect()]
+    assert got == [dt.datetime(1970, 1, 1, 0, 0, 1), None, None, None]
+
+
 def test_event_time_and_date(spark):
     values = [f"{P} {N} 2005-06-03-15.42.50.1234567 {N} RAS KERNEL INFO x",
               f"{P} {N} 2005-06-03-15.42.50.5 {N} RAS KERNEL INFO x",
