@@ -125,12 +125,12 @@ def write_kafka_lines(spark: SparkSession, root: str) -> DataFrame:
 def append_events(spark: SparkSession, store_path: str, events: DataFrame) -> DataFrame:
     """Append event rows to the store with fresh surrogate ids; returns the whole store."""
     store.append_with_ids(spark, store_path, events.select(*EVENT_COLUMNS))
-    return spark.read.parquet(store_path)
+    return store.read_store(spark, store_path)
 
 
 def dedupe_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Rewrite the store keeping, per group of copies, the row with the smallest id."""
-    stored = spark.read.parquet(store_path)
+    stored = store.read_store(spark, store_path)
     cols = stored.columns
     first = (stored.groupBy(*EVENT_IDENTITY)
              .agg(F.min(F.struct("id", *[c for c in cols if c not in EVENT_IDENTITY and c != "id"])).alias("_k")))
@@ -156,7 +156,7 @@ def relabel_store(spark: SparkSession, store_path: str, templates: list[Template
 
     Returns ``id, old_label, label``.
     """
-    stored = spark.read.parquet(store_path)
+    stored = store.read_store(spark, store_path)
     scored = relabel_rows(stored, templates, forest).checkpoint()
     updated = scored.select(*[F.col("label") if c == "label" else F.col("_row")[c].alias(c)
                               for c in stored.columns])

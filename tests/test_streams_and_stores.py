@@ -103,6 +103,17 @@ def store(spark, small, tmp_path):
     return path
 
 
+def test_streamed_and_batch_rows_share_a_store(spark, store):
+    stored = spark.read.parquet(store)
+    before = stored.count()
+    position = streaming.event_id_from_position(F.lit(3), F.col("id"))
+    for batch in range(2):  # as a stream leaves them
+        stored.where(F.col("id") % 2 == batch).withColumn("id", position).write.parquet(f"{store}/batch={batch}")
+        after = jobs.append_events(spark, store, stored.limit(50))
+    assert after.count() == after.select("id").distinct().count() == 2 * before + 100
+    assert streaming.read_event_store(spark, store).count() == 2 * before + 100
+
+
 def test_store_dedupe_is_idempotent(spark, small, store):
     once = jobs.dedupe_store(spark, store)
     ids_once = sorted(r["id"] for r in once.select("id").collect())
