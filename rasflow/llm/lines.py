@@ -58,9 +58,11 @@ def text_lines(docs: DataFrame) -> DataFrame:
         F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
     fuzzy = F.size("hashes").between(LEAST_WORDS, MOST_WORDS)
     letters = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
-    return lines.select("doc_id", "line", "node", F.when(fuzzy, letters).alias("code"),
-                        F.when(fuzzy & (F.size("hashes") < 128), simhash(F.col("hashes"), 8))
-                        .when(fuzzy, simhash(F.col("hashes"), 16)).alias("simhash"))
+    # A word counts once, or the few that are frequent in a language would make unrelated lines look alike.
+    lines = lines.select("doc_id", "line", "node", F.when(fuzzy, letters).alias("code"),
+                         F.when(fuzzy, F.array_distinct("hashes")).alias("distinct"))
+    return lines.select("doc_id", "line", "node", "code", F.when(F.size("distinct") < 128, simhash(F.col("distinct"), 8))
+                        .when(F.size("distinct") >= 128, simhash(F.col("distinct"), 16)).alias("simhash"))
 
 
 def could_be_similar(a: Column, b: Column) -> Column:
