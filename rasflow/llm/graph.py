@@ -42,14 +42,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float,
-                 turns: int = 3, likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                 likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Groups of similar nodes among those that share a bucket: ``(node, component)``.
 
     ``buckets`` holds ``(bucket, node)``; ``compare`` adds ``similarity`` to pairs ``(a, b)``. Two nodes
     of one bucket with a similarity of at least ``threshold`` always end up in the same group, without
     comparing all pairs of a bucket: in each turn, every bucket names a pivot, and its members that are not yet
-    in the pivot's group are compared with it. Few members are left outside their bucket's largest group
-    after that, and these are compared with all members of other groups.
+    in the pivot's group are compared with it. Buckets name different pivots, so a node meets several in a turn. Once few
+    members are left outside their bucket's largest group, or turns no longer help, these are compared with all members of
+    other groups.
 
     With ``likely``, ``buckets`` also has a ``sketch`` of each node, and only pairs whose sketches pass are compared.
     """
@@ -57,19 +58,23 @@ def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame],
     buckets = buckets.repartition("bucket")  # once, for the counts and for the members
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(sizes, "bucket", "left_semi"), "members")
+    size = members.count()
     labelled, stars, done = members.withColumn("group", F.col("node")), None, None
-    for turn in range(turns + 1):
-        if turn < turns:
-            order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
-            other = labelled.groupBy("bucket").agg(F.min_by("node", order).alias("other"), F.min_by("group", order).alias("theirs"),
-                                                   *[F.min_by(c, order).alias("_other") for c in sketch])
-            apart = labelled
-        else:
-            counts = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n"))
-            largest = counts.groupBy("bucket").agg(F.max_by("group", "n").alias("largest"))
-            apart = labelled.join(largest, "bucket").where("group <> largest").drop("largest")
+    last, left, turn = False, float("inf"), 0
+    while not last:
+        groups = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("largest"))
+        before, left = left, groups.agg(F.sum(F.expr("(n - most) * n"))).first()[0] or 0
+        last = left <= size or left > 0.9 * before
+        if last:
+            apart = labelled.join(groups.select("bucket", "largest"), "bucket").where("group <> largest").drop("largest")
             other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"),
                                     *[F.col(c).alias("_other") for c in sketch])
+        else:
+            order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.col("node")
+            apart = labelled
+            other = labelled.groupBy("bucket").agg(F.min_by("node", order).alias("other"), F.min_by("group", order).alias("theirs"),
+                                                   *[F.min_by(c, order).alias("_other") for c in sketch])
         pairs = apart.join(other, "bucket").where("group <> theirs")
         if likely is not None:
             pairs = pairs.where(likely(F.col("sketch"), F.col("_other")))
@@ -79,7 +84,8 @@ def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame],
         links = compared.where(F.col("similarity") >= threshold).select("a", "b")
         stars = connected_components(links if stars is None else links.union(stars.toDF("a", "b")))
         done = compared.select("a", "b") if done is None else done.union(compared.select("a", "b"))
-        if turn < turns:
+        if not last:
             labelled = stored(members.join(stars, "node", "left")
                               .select("bucket", "node", *sketch, F.coalesce("component", "node").alias("group")), "labelled")
+        turn += 1
     return stars
