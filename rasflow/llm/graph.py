@@ -65,7 +65,7 @@ def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame],
         groups = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
             F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("largest"))
         before, left = left, groups.agg(F.sum(F.expr("(n - most) * n"))).first()[0] or 0
-        last = left <= size or left > 0.9 * before
+        last = left <= size or left > 0.7 * before
         if last:
             apart = labelled.join(groups.select("bucket", "largest"), "bucket").where("group <> largest").drop("largest")
             other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"),
