@@ -42,14 +42,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float,
-                 likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                 turns: int = 3, likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Groups of similar nodes among those that share a bucket: ``(node, component)``.
 
     ``buckets`` holds ``(bucket, node)``; ``compare`` adds ``similarity`` to pairs ``(a, b)``. Two nodes
     of one bucket with a similarity of at least ``threshold`` always end up in the same group, without
     comparing all pairs of a bucket: in each turn, every bucket names a pivot, and its members that are not yet
     in the pivot's group are compared with it. Buckets name different pivots, so a node meets several in a turn. Once few
-    members are left outside their bucket's largest group, or turns no longer help, these are compared with all members of
+    members are left outside their bucket's largest group, turns no longer help or ``turns`` are over, these are compared with all members of
     other groups.
 
     With ``likely``, ``buckets`` also has a ``sketch`` of each node, and only pairs whose sketches pass are compared.
@@ -65,7 +65,7 @@ def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame],
         groups = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
             F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("largest"))
         before, left = left, groups.agg(F.sum(F.expr("(n - most) * n"))).first()[0] or 0
-        last = left <= size or left > 0.7 * before
+        last = turn == turns or left <= size or left > 0.7 * before
         if last:
             apart = labelled.join(groups.select("bucket", "largest"), "bucket").where("group <> largest").drop("largest")
             other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"),

@@ -106,7 +106,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keys = F.array(*[(F.shiftleft(F.lit(i) * F.lit(1 << 13) + block(*x), 13) + block(*y)).cast("int")
                      for i, (x, y) in enumerate(combinations(BLOCKS, 2))])
     groups = link_buckets(signatures.select(F.explode(keys).alias("bucket"), "node", F.struct("simhash", "words").alias("sketch")),
-                          lambda pairs: edit_similarity(pairs, lines), SIMILARITY, could_be_similar)
+                          lambda pairs: edit_similarity(pairs, lines), SIMILARITY, turns=1, likely=could_be_similar)
     placed = lines.select("doc_id", "line", "node").join(groups, "node", "left").select(
         "doc_id", "line", F.coalesce("component", "node").alias("group"))
     placed = stored(placed, "placed")
