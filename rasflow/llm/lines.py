@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,24 +45,35 @@ def simhash(hashes: Column, width: int) -> Column:
     return reduce(Column.bitwiseOR, [bits(i) for i in range(width)]).bitwiseAND(F.lit((1 << 63) - 1))
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells rows apart whatever their ids: a hash of the row's file and its place there.
+
+    ``docs`` may select columns and rows of a file. Without a file behind it, it is written to one first.
+    """
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return with_rows(stored(docs, "documents"))
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, node, code, simhash`` of every line that is not blank.
+    """``doc_id, _row, line, node, code, simhash`` of every line that is not blank.
 
     ``line`` is its number from 0 and ``node`` the hash of its normal form; a line of punctuation only is its own normal
     form. ``code`` has a letter for each word. It and ``simhash`` are null for lines that are only compared for equality.
     """
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    lines = lines.select("doc_id", "line", F.btrim("raw").alias("raw"), normalized(F.col("raw")).alias("plain"))
+    lines = docs.select(F.col("doc_id").cast("long"), "_row", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    lines = lines.select("doc_id", "_row", "line", F.btrim("raw").alias("raw"), normalized(F.col("raw")).alias("plain"))
     words = F.filter(F.split("plain", " "), lambda w: w != "")
     lines = lines.where("raw <> ''").select(
-        "doc_id", "line", F.xxhash64(F.when(F.col("plain") == "", F.col("raw")).otherwise(F.col("plain"))).alias("node"),
+        "doc_id", "_row", "line", F.xxhash64(F.when(F.col("plain") == "", F.col("raw")).otherwise(F.col("plain"))).alias("node"),
         F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
     fuzzy = F.size("hashes").between(LEAST_WORDS, MOST_WORDS)
     letters = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
     # A word counts once, or the few that are frequent in a language would make unrelated lines look alike.
-    lines = lines.select("doc_id", "line", "node", F.when(fuzzy, letters).alias("code"),
+    lines = lines.select("doc_id", "_row", "line", "node", F.when(fuzzy, letters).alias("code"),
                          F.when(fuzzy, F.array_distinct("hashes")).alias("distinct"))
-    return lines.select("doc_id", "line", "node", "code", F.when(F.size("distinct") < 128, simhash(F.col("distinct"), 8))
+    return lines.select("doc_id", "_row", "line", "node", "code", F.when(F.size("distinct") < 128, simhash(F.col("distinct"), 8))
                         .when(F.size("distinct") >= 128, simhash(F.col("distinct"), 16)).alias("simhash"))
 
 
@@ -90,13 +102,14 @@ def edit_similarity(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, removed``: the numbers of each document's lines that repeat a line kept elsewhere, or above.
+    """``doc_id, _row, removed``: the numbers of each document's lines that repeat a line kept elsewhere, or above.
 
     Lines are equal if their normal forms are. Lines of five words or more also count as repeats if they are linked
     by an edit similarity of at least 0.8, words being the units. Of each linked group, the occurrence in the smallest doc_id
-    stays, there the first one. Blank lines always stay. Rows that share a doc_id, or have none, count as one document.
+    stays, there the first one. Blank lines always stay. Every row is a document of its own, also if it shares its
+    doc_id or has none; ``_row`` tells them apart.
     """
-    lines = stored(text_lines(docs), "lines")
+    lines = stored(text_lines(docs if "_row" in docs.columns else with_rows(docs)), "lines")
     signatures = lines.where("simhash is not null").groupBy("node").agg(F.min("simhash").alias("simhash"),
                                                                            F.min(F.length("code")).alias("words"))
 
@@ -107,12 +120,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                      for i, (x, y) in enumerate(combinations(BLOCKS, 2))])
     groups = link_buckets(signatures.select(F.explode(keys).alias("bucket"), "node", F.struct("simhash", "words").alias("sketch")),
                           lambda pairs: edit_similarity(pairs, lines), SIMILARITY, turns=1, likely=could_be_similar)
-    placed = lines.select("doc_id", "line", "node").join(groups, "node", "left").select(
-        "doc_id", "line", F.coalesce("component", "node").alias("group"))
+    placed = lines.select("doc_id", "_row", "line", "node").join(groups, "node", "left").select(
+        "doc_id", "_row", "line", F.coalesce("component", "node").alias("group"))
     placed = stored(placed, "placed")
-    first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (placed.join(first, "group").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("removed")))
+    first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "_row", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (placed.join(first, "group").where(~F.struct("doc_id", "_row", "line").eqNullSafe(F.col("first")))
+            .groupBy("doc_id", "_row").agg(F.collect_set("line").alias("removed")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -120,8 +133,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     All documents stay, also those left without text. Null texts stay null. ``n_chars``, if present, follows the text.
     """
-    repeats = repeated_lines(docs).select(F.col("doc_id").alias("_doc"), F.col("removed").alias("_removed"))
-    joined = docs.join(repeats, docs["doc_id"].cast("long").eqNullSafe(repeats["_doc"]), "left")
+    rows = with_rows(docs)
+    joined = rows.join(repeated_lines(rows).select("_row", F.col("removed").alias("_removed")), "_row", "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     text = F.when(F.col("_removed").isNull() | F.col("text").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n"))

@@ -78,6 +78,14 @@ def test_simhash_is_the_majority_of_every_bit(spark):
         assert x == y == sum(1 << i for i in range(63) if 2 * sum(v >> i & 1 for v in h) > len(h))
 
 
+def test_rows_without_an_id_of_their_own_keep_their_lines(spark):
+    texts = ["same\none", "two\nsame", "three\nfour", "five\nsix", "five\nsix"]
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, t, "en", "s", len(t), "") for t in texts], DOCS)
+        left = [x for r in lines.drop_repeated_lines(docs).collect() for x in r.text.split("\n") if x]
+        assert sorted(left) == ["five", "four", "one", "same", "six", "three", "two"]
+
+
 def test_links_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(150, 16))
