@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +11,10 @@ from rasflow.llm.storage import stored
 from rasflow.sources.tables import read_table
 
 SIMILARITY = 0.8
-#: Shorter lines are only compared for equality, as are lines of over 30,000 words.
-LEAST_WORDS, MOST_WORDS = 5, 30_000
-#: Bit ranges of the 63-bit SimHash. Two lines are candidates if they agree in two of the ranges, which
-#: holds for every pair that differs in at most three bits.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
-#: Lines whose SimHashes differ in more bits are not compared word by word. Candidates with a fifth of their words
-#: changed differ in about 8 bits.
-MOST_BITS = 14
+#: Shorter lines are only compared for equality.
+LEAST_WORDS = 5
+#: Runs of three words by which a line looks for similar ones. Lines of up to so many words use all their runs.
+RUNS = 16
 _PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\*#_=+~`^%$&@-\t\r"
 
 
@@ -30,19 +23,23 @@ def normalized(line: Column) -> Column:
     return F.btrim(F.translate(F.lower(line), _PUNCTUATION, " " * len(_PUNCTUATION)))
 
 
-def simhash(hashes: Column, width: int) -> Column:
-    """Each of 63 bits is 1 if more than half of the ``hashes`` have it.
+def sampled_runs(hashes: Column) -> Column:
+    """The ``RUNS`` smallest hashes of a line's runs of three words, and of two at its start and end.
 
-    Every sum counts the bits that lie ``width`` places apart, for fewer than 2^(width - 1) hashes.
+    A changed word touches three runs. With a fifth of the words changed at random, half of the runs stay, and two such
+    lines have one of their smallest hashes in common with a chance of 99.9 %.
     """
-    lanes = F.lit(sum(1 << place for place in range(0, 64, width)))
-    half = (F.lit((1 << width - 2) - 1) - F.floor(F.size(hashes) / 2)) * lanes
+    runs = F.transform(hashes, lambda h, i: F.hash(F.get(hashes, i - 1), h, F.get(hashes, i + 1)))
+    return F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS)
+
 
-    def bits(i: int) -> Column:
-        total = F.aggregate(hashes, F.lit(0).cast("long"), lambda sum_, h: sum_ + F.shiftrightunsigned(h, i).bitwiseAND(lanes))
-        return F.shiftleft(F.shiftrightunsigned(total + half, width - 2).bitwiseAND(lanes), i)
+def word_bits(hashes: Column, half: int) -> Column:
+    """One ``half`` (0 or 1) of 128 bits, of which every word sets one."""
+    def bit(h: Column) -> Column:
+        own = F.shiftright(h, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(1 - half)).cast("long")
+        return F.call_function("shiftleft", own, h.bitwiseAND(F.lit(63)).cast("int"))
 
-    return reduce(Column.bitwiseOR, [bits(i) for i in range(width)]).bitwiseAND(F.lit((1 << 63) - 1))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(bit(h)))
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
@@ -57,10 +54,10 @@ def with_rows(docs: DataFrame) -> DataFrame:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, _row, line, node, code, simhash`` of every line that is not blank.
+    """``doc_id, _row, line, node, code, runs, low, high`` of every line that is not blank.
 
     ``line`` is its number from 0 and ``node`` the hash of its normal form; a line of punctuation only is its own normal
-    form. ``code`` has a letter for each word. It and ``simhash`` are null for lines that are only compared for equality.
+    form. ``code`` has a letter for each word. It and what follows are null for lines that are only compared for equality.
     """
     lines = docs.select(F.col("doc_id").cast("long"), "_row", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     lines = lines.select("doc_id", "_row", "line", F.btrim("raw").alias("raw"), normalized(F.col("raw")).alias("plain"))
@@ -68,19 +65,21 @@ def text_lines(docs: DataFrame) -> DataFrame:
     lines = lines.where("raw <> ''").select(
         "doc_id", "_row", "line", F.xxhash64(F.when(F.col("plain") == "", F.col("raw")).otherwise(F.col("plain"))).alias("node"),
         F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    fuzzy = F.size("hashes").between(LEAST_WORDS, MOST_WORDS)
-    letters = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
-    # A word counts once, or the few that are frequent in a language would make unrelated lines look alike.
-    lines = lines.select("doc_id", "_row", "line", "node", F.when(fuzzy, letters).alias("code"),
-                         F.when(fuzzy, F.array_distinct("hashes")).alias("distinct"))
-    return lines.select("doc_id", "_row", "line", "node", "code", F.when(F.size("distinct") < 128, simhash(F.col("distinct"), 8))
-                        .when(F.size("distinct") >= 128, simhash(F.col("distinct"), 16)).alias("simhash"))
+    hashes = F.col("hashes")
+    letters = F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
+    fuzzy = {"code": letters, "runs": sampled_runs(hashes), "low": word_bits(hashes, 0), "high": word_bits(hashes, 1)}
+    return lines.select("doc_id", "_row", "line", "node",
+                        *[F.when(F.size("hashes") >= LEAST_WORDS, c).alias(name) for name, c in fuzzy.items()])
 
 
 def could_be_similar(a: Column, b: Column) -> Column:
-    """Whether the SimHashes and lengths of two lines leave room for an edit similarity of ``SIMILARITY``."""
-    return (F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= MOST_BITS) & (
-        F.least(a["words"], b["words"]) >= SIMILARITY * F.greatest(a["words"], b["words"]))
+    """Whether the words and lengths of two lines leave room for an edit similarity of ``SIMILARITY``.
+
+    To change a word clears one bit at most, and sets one.
+    """
+    longest = F.greatest(a["words"], b["words"])
+    different = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
+    return (F.least(a["words"], b["words"]) >= SIMILARITY * longest) & (different <= 2 * (1 - SIMILARITY) * longest + 1e-6)
 
 
 def edit_similarity(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -110,15 +109,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id or has none; ``_row`` tells them apart.
     """
     lines = stored(text_lines(docs if "_row" in docs.columns else with_rows(docs)), "lines")
-    signatures = lines.where("simhash is not null").groupBy("node").agg(F.min("simhash").alias("simhash"),
-                                                                           F.min(F.length("code")).alias("words"))
-
-    def block(start: int, width: int) -> Column:
-        return F.shiftright("simhash", start).bitwiseAND(F.lit((1 << width) - 1))
-
-    keys = F.array(*[(F.shiftleft(F.lit(i) * F.lit(1 << 13) + block(*x), 13) + block(*y)).cast("int")
-                     for i, (x, y) in enumerate(combinations(BLOCKS, 2))])
-    groups = link_buckets(signatures.select(F.explode(keys).alias("bucket"), "node", F.struct("simhash", "words").alias("sketch")),
+    signatures = lines.where("code is not null").groupBy("node").agg(
+        F.first("runs").alias("runs"), F.struct(F.first("low").alias("low"), F.first("high").alias("high"),
+                                                F.first(F.length("code")).alias("words")).alias("sketch"))
+    groups = link_buckets(signatures.select(F.explode("runs").alias("bucket"), "node", "sketch"),
                           lambda pairs: edit_similarity(pairs, lines), SIMILARITY, turns=1, likely=could_be_similar)
     placed = lines.select("doc_id", "_row", "line", "node").join(groups, "node", "left").select(
         "doc_id", "_row", "line", F.coalesce("component", "node").alias("group"))

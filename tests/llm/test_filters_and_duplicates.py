@@ -71,11 +71,17 @@ def test_edited_lines_count_as_repeats(spark):
     assert all(r.doc_id >= 20 for r in removed) and len(removed) >= 16
 
 
-def test_simhash_is_the_majority_of_every_bit(spark):
-    hashes = F.transform(F.sequence(F.lit(1), (F.col("id") % 122 + 5).cast("int")), lambda i: F.xxhash64(i, F.col("id")))
-    rows = spark.range(250).select(hashes.alias("h")).select("h", lines.simhash(F.col("h"), 8).alias("x"), lines.simhash(F.col("h"), 16).alias("y"))
-    for h, x, y in rows.collect():
-        assert x == y == sum(1 << i for i in range(63) if 2 * sum(v >> i & 1 for v in h) > len(h))
+@pytest.mark.parametrize("changed", [0.05, 0.1, 0.2])
+def test_short_edited_lines_are_found(spark, changed):
+    draw, texts, edited = random.Random(6), [], []
+    for seed in range(400):
+        words = _words(seed, draw.randint(10, 50))
+        texts.append(" ".join(words))
+        for at in draw.sample(range(len(words)), int(changed * len(words))):
+            words[at] = "changed" + str(at)
+        edited.append(" ".join(words))
+    removed = lines.repeated_lines(spark.createDataFrame(_rows(texts + edited), DOCS)).collect()
+    assert all(r.doc_id >= 400 for r in removed) and len(removed) >= 396
 
 
 def test_rows_without_an_id_of_their_own_keep_their_lines(spark):
