@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,11 @@ from rasflow.llm.storage import stored
 from rasflow.sources.tables import read_table
 
 COSINE = 0.95
-#: Filters that a vector passes on average, and vectors that pass a filter. The number of filters follows from both.
-FILTERS_PER_VECTOR, VECTORS_PER_FILTER = 32, 300
+#: Share of the pairs right at the threshold that have a filter in common, whatever the number of vectors.
+RECALL = 0.99
+#: Filters that a vector passes, about what ``RECALL`` takes for up to 20 million vectors, and vectors that pass a filter.
+#: The number of filters follows from both.
+FILTERS_PER_VECTOR, VECTORS_PER_FILTER = 64, 300
 #: Vectors that one comparison loads at a time; fuller filters are compared in several blocks.
 BLOCK = 1000
 
@@ -38,7 +40,31 @@ def product_code(dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray, np
     return rotation, first, second
 
 
-def passed_filters(unit: np.ndarray, size: int) -> list[np.ndarray]:
+@cache
+def least_sum(dimensions: int, size: int, threshold: float, pairs: int = 1000) -> float:
+    """The sum of products from which a vector passes a filter, so that ``RECALL`` of all pairs at the threshold share one.
+
+    Random pairs are drawn right at the threshold. Each has a highest limit at which both still pass the same filter.
+    """
+    draw = np.random.default_rng(size)
+    rotation, first, second = product_code(dimensions, size)
+    half = dimensions // 2
+    a, b = draw.normal(size=(2, pairs, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = threshold * a + (1 - threshold**2) ** 0.5 * b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12)
+    x, y = (np.stack([v @ rotation[:, part] @ code.T for v in (a, b)], 1)
+            for part, code in ((slice(half), first), (slice(half, None), second)))
+    highest = []
+    for own_x, own_y in zip(x, y):
+        mean_x, mean_y = own_x.mean(0), own_y.mean(0)
+        reached = (own_x[:, mean_x.argmax()] + own_y[:, mean_y.argmax()]).min() - 1e-9
+        rows, columns = mean_x >= reached - mean_y.max(), mean_y >= reached - mean_x.max()  # no other pair is better
+        highest.append((own_x[:, rows, None] + own_y[:, None, columns]).min(0).max())
+    return float(np.quantile(highest, 1 - RECALL))
+
+
+def passed_filters(unit: np.ndarray, size: int, threshold: float = COSINE) -> list[np.ndarray]:
     """For each unit vector, the filters whose direction it is close to.
 
     A filter's direction joins a codeword of either half, so the products with the codewords are computed once
@@ -49,7 +75,7 @@ def passed_filters(unit: np.ndarray, size: int) -> list[np.ndarray]:
     turned = unit @ rotation
     half = dimensions // 2
     a, b = turned[:, :half] @ first.T, turned[:, half:] @ second.T
-    least = NormalDist().inv_cdf(1 - min(FILTERS_PER_VECTOR / size**2, 0.5)) * (2 / dimensions) ** 0.5
+    least = least_sum(dimensions, size, threshold)
     found = []
     for x, y in zip(a, b):
         limit = min(least, x.max() + y.max())
@@ -89,7 +115,7 @@ def near_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
                 block = np.stack([lists[i] for i in at])
                 block /= np.abs(block).max(1, keepdims=True)
                 block /= np.linalg.norm(block, axis=1, keepdims=True)
-                for i, unit, passed in zip(at, block, passed_filters(block, size)):
+                for i, unit, passed in zip(at, block, passed_filters(block, size, threshold)):
                     lists[i], filters[i] = unit, passed * 65536 + length % 65536
             yield pa.RecordBatch.from_arrays([batch["node"], batch["copies"], pa.array([v.tobytes() for v in lists], pa.binary()),
                                               pa.array(filters, pa.list_(pa.int64()))], names=["node", "copies", "unit", "filters"])

@@ -107,6 +107,18 @@ def test_links_match_all_pairs(spark):
     assert rows[150].component_id == 0 and not rows[150].kept
 
 
+@pytest.mark.parametrize("vectors", [2_000, 200_000, 20_000_000])
+def test_near_vectors_share_a_filter_at_every_table_size(vectors):
+    draw = np.random.default_rng(8)
+    a, b = draw.normal(size=(2, 400, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.95 * a + (1 - 0.95**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    size = near_vectors.code_size(vectors)
+    passed = [near_vectors.passed_filters(v, size) for v in (a, b)]
+    assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(*passed)]) >= 0.97
+
+
 def test_fingerprints_react_to_edits(spark):
     texts = [" ".join(_words(s, 400)) for s in range(4)] + ["", "é🙂 x"]
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(spark.createDataFrame(_rows(texts), DOCS)).collect()}
