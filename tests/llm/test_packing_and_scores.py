@@ -102,6 +102,13 @@ def test_samples_differ_and_spell_the_text(docs):
         assert len({tuple(r.ids) for r in own}) == len(own) == (3 if text else 1)
 
 
+def test_sampled_documents_come_with_their_text(spark, small, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", FOLDER)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()}
+    rows = segmentation.sampled_documents(spark, small).select("doc_id", "text").collect()
+    assert {r.doc_id for r in rows} == set(texts) and all(r.text == texts[r.doc_id] for r in rows)
+
+
 def test_first_samples_and_inclusion_follow_the_chances():
     pieces = segmentation.Pieces(os.path.join(FOLDER, "piece_bpe_32k.model"))
     store, ends = segmentation.unit_lattices(["qzx"], pieces)
