@@ -18,10 +18,11 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from rasflow.sources.tables import read_table
 #: Text that is aligned and sorted together, parts that B ids are dealt into, and runs of a part that one task reads.
 RUN_CHARS, PARTS, SLICE_RUNS = 4_000_000, 16, 256
 #: Words that one Python worker remembers, and pairs that a merge takes from a run at a time.
-MOST_WORDS, BLOCK = 300_000, 1 << 16
+MOST_WORDS, BLOCK = 500_000, 1 << 16
 
 DOCUMENTS = "run long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
@@ -107,6 +108,7 @@ class Aligner:
         self.a_bytes = [bytes(byte.get(c, 63) for c in entries.get(i, "")) for i in range(max(entries) + 1)]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))]
+        self.a_sizes, self.b_sizes = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
         self.known: dict[str, tuple | None] = {}
 
     def align(self, data: bytes, a: list[int], b: list[int]) -> tuple[int, int, int, bytes, bytes]:
@@ -116,18 +118,25 @@ class Aligner:
         """
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return 0, 0, -1, b"", b""
-        ends_a = list(accumulate(len(self.a_bytes[x]) for x in a))
-        ends_b = list(accumulate(len(self.b_bytes[x]) for x in b))
+        # Walk both sides at once; ``gap`` is how far A's current token ends after B's.
         links, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(a):
+        gap = self.a_sizes[a[0]] - self.b_sizes[b[0]]
+        while True:
             links.append(b[j] << 32 | a[i])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
+            if not gap:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
+                if i == len(a):
+                    break
                 first_i, first_j = i, j
-        return len(a), len(b), len(groups), ";".join(groups).encode(), np.array(links, "<u8").tobytes()
+                gap = self.a_sizes[a[i]] - self.b_sizes[b[j]]
+            elif gap < 0:
+                i += 1
+                gap += self.a_sizes[a[i]]
+            else:
+                j += 1
+                gap -= self.b_sizes[b[j]]
+        return len(a), len(b), len(groups), ";".join(groups).encode(), array("Q", links).tobytes()
 
     def text(self, text: str) -> tuple[int, int, int, bytes, bytes]:
         """Alignment of one whole text with a space before it."""
