@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rasflow.functions.text import clean_line
 from rasflow.operators.matching import MAX_TEMPLATES
+from rasflow.sources.start import without_first_files
 
 
 def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -26,26 +27,25 @@ def read_log_lines_with_files(spark: SparkSession, paths: str | list[str]) -> Da
 
 
 def stream_log_files(spark: SparkSession, folder: str, from_head: bool = True,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Follow a folder of finished log files as a stream of ``file_name, message``.
 
     Each file is read once; which files were read is kept in the query's
     checkpoint, so a restart neither re-reads nor skips files.  With
-    ``from_head`` false, files already in the folder when the stream is
-    defined contribute nothing (their modification time predates it).
+    ``from_head`` false, files already in the folder when the job first
+    starts contribute nothing.  ``checkpoint`` must then name the query's
+    checkpoint, which remembers them: a restarted job also reads the files
+    that arrived while it was stopped.
     """
+    if not from_head and not checkpoint:
+        raise ValueError("a stream of new files only needs its checkpoint, to remember which files are old")
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(folder)
-    out = lines.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-        clean_line(F.col("value")).alias("message"))
-    if not from_head:
-        started = spark.sql("SELECT current_timestamp()").first()[0]
-        out = out.filter(F.col("_mtime") >= F.lit(started))
-    return out.drop("_mtime")
+    lines = reader.load(folder).select("value", "_metadata")
+    if checkpoint:
+        lines = without_first_files(lines, spark.read.text(folder), checkpoint, from_head)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), clean_line(F.col("value")).alias("message"))
 
 
 def read_templates_csv(spark: SparkSession, path: str) -> DataFrame:
