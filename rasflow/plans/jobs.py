@@ -7,12 +7,13 @@ shared folder and read the written tables back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasflow.functions.forest import Forest
 from rasflow.functions.templates import Template
 from rasflow.functions.text import decode_utf8, strip_ascii
+from rasflow.functions.times import instant_to_utc_ntz
 from rasflow.operators import records as rec
 from rasflow.operators.events import label_lines, stored_event_features, structured_records, to_event_rows
 from rasflow.operators.records import spread
@@ -170,7 +171,8 @@ def backfill_events(spark: SparkSession, records: DataFrame, templates: list[Tem
     """Reprocess captured lines whose date is in [from_date, to_date] and merge by source record.
 
     The store is partitioned by date, so only the dates in the range are
-    read and rewritten.  Rejected lines of the range go to ``rejects_path``.
+    read and rewritten.  Rejected lines have no date; those delivered on the
+    dates of the range (UTC) go to ``rejects_path``.
     The line's date is only known after parsing, so by default every record
     is parsed.  With ``delivery_margin_days`` the capture is first limited to
     records delivered within that many days around the range, which lets a
@@ -185,17 +187,16 @@ def backfill_events(spark: SparkSession, records: DataFrame, templates: list[Tem
         if to_date:
             records = records.filter(delivered <= F.lit(to_date).cast("date") + margin)
     lines = structured_records(records)
-    distinct = fence(rec.distinct_positions(lines.select(*P, "line", "reject_reason", *LINE_FIELDS)))
+    distinct = fence(rec.distinct_positions(lines.select(*P, "kafka_ts", "line", "reject_reason", *LINE_FIELDS)))
     typed = type_fields(distinct)
-    in_range = F.lit(True)
-    if from_date:
-        in_range = in_range & (F.col("date") >= F.lit(from_date).cast("date"))
-    if to_date:
-        in_range = in_range & (F.col("date") <= F.lit(to_date).cast("date"))
-    scoped = typed.filter(in_range)
-    (rejected_only(scoped).select(*P, F.col("line").alias("message"), "reject_reason")
-     .write.mode("overwrite").parquet(rejects_path))
-    events = label_lines(accepted_only(scoped), templates, forest, keep=[*P, *LINE_FIELDS])
+
+    def in_range(day: Column) -> Column:
+        after = day >= F.lit(from_date).cast("date") if from_date else F.lit(True)
+        return after & (day <= F.lit(to_date).cast("date") if to_date else F.lit(True))
+
+    rejected = rejected_only(typed).filter(in_range(F.to_date(instant_to_utc_ntz(F.col("kafka_ts")))))
+    rejected.select(*P, F.col("line").alias("message"), "reject_reason").write.mode("overwrite").parquet(rejects_path)
+    events = label_lines(accepted_only(typed).filter(in_range(F.col("date"))), templates, forest, keep=[*P, *LINE_FIELDS])
     store.merge_by_key(spark, store_path, events.select(*P, *EVENT_COLUMNS), P, partition_col="date")
 
 

@@ -4,29 +4,34 @@ Every job reads whole tables from a data folder.  The common shape is:
 decode and structure each captured record (narrow), project to the columns
 the job needs, drop repeated captures of a position (one shuffle, carrying
 only those columns), then match, featurise, score and aggregate.  Template
-dictionary and forest are compiled into the projections, so labelling adds
-no shuffle and no Python.
+dictionary is compiled into the projections, and the forest is walked by a
+pandas UDF, so labelling adds no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasflow.functions.times import floor_ntz, utc_micros
 from rasflow.operators import records as rec
-from rasflow.operators.events import label_lines, structured_records, to_event_rows
+from rasflow.operators.events import features_of, label_lines, structured_records, to_event_rows
 from rasflow.operators import features as feat
-from rasflow.operators.features import add_features, one_hot_columns, ordinal_columns
+from rasflow.operators.features import one_hot_columns, ordinal_columns
 from rasflow.operators.matching import (
     assign_event_ids as _assign, assign_event_ids_compat as _assign_compat,
     extract_template_params as _extract,
 )
 from rasflow.operators.structure import accepted_only, fence, structured_only, type_fields
-from rasflow.schemas import ALERT, LINE_FIELDS, POSITION
+from rasflow.schemas import ALERT, FEATURES, LINE_FIELDS, POSITION
+from rasflow.session import new_work_path
 from rasflow.sources.tables import Tables
 
 P = POSITION
+#: The fields that a line's label depends on.
+SCORED = ["node", "type", "component", "level", "content"]
 
 
 def _distinct_lines(t: Tables, cols: list[str]) -> DataFrame:
@@ -41,6 +46,17 @@ def _accepted(t: Tables, cols: list[str]) -> DataFrame:
     return accepted_only(_distinct_lines(t, cols)).drop("reject_reason")
 
 
+def derived_records(t: Tables, fields: list[str], derive: Callable[[DataFrame], DataFrame], results: list[str]) -> DataFrame:
+    """``results`` that ``derive`` works out of each distinct accepted line, with the line's position.
+
+    Copies of a record are dropped by their position and results, so the
+    shuffle carries those and not the text they come from.
+    """
+    lines = structured_records(t.log_records).select(*P, "reject_reason", *[f for f in fields if f not in P])
+    accepted = accepted_only(fence(lines)).drop("reject_reason")
+    return rec.distinct_positions(derive(accepted).select(*P, *[r for r in results if r not in P]))
+
+
 def read_kafka_lines(spark: SparkSession, root: str) -> DataFrame:
     """Distinct topic records with the value decoded as UTF-8 (invalid bytes dropped)."""
     return rec.read_kafka_lines(Tables(spark, root).log_records)
@@ -53,9 +69,18 @@ def structure_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct record with its stripped line and first failing reason (null if accepted)."""
-    lines = _distinct_lines(Tables(spark, root), ["line"])
-    return lines.select(*P, F.col("line").alias("message"), "reject_reason")
+    """Every distinct record with its stripped line and first failing reason (null if accepted).
+
+    The lines are written in one pass; the folder ``rejected=true`` is the quarantine.
+    """
+    path = f"{new_work_path(spark, 'split_rejects')}/lines"
+    write_split(_distinct_lines(Tables(spark, root), ["line"]).select(*P, F.col("line").alias("message"), "reject_reason"), path)
+    return spark.read.parquet(path).drop("rejected")
+
+
+def write_split(lines: DataFrame, path: str) -> None:
+    """Write lines to ``path``, those with a ``reject_reason`` to a folder of their own."""
+    lines.withColumn("rejected", F.col("reject_reason").isNotNull()).write.partitionBy("rejected").parquet(path)
 
 
 def type_events(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +130,7 @@ def encode_one_hot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features(t: Tables, compat: bool) -> DataFrame:
-    lines = _accepted(t, ["node", "type", "component", "level", "content"])
-    matched = _assign_compat(lines, t.templates) if compat else _assign(lines, t.templates)
-    return add_features(matched, keep=P, compat=compat)
+    return derived_records(t, SCORED, lambda lines: features_of(lines, t.templates, P, compat), FEATURES)
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +147,7 @@ def build_features_compat(spark: SparkSession, root: str) -> DataFrame:
 def score_events(spark: SparkSession, root: str) -> DataFrame:
     """Forest score and label per accepted line."""
     t = Tables(spark, root)
-    lines = _accepted(t, ["node", "type", "component", "level", "content"])
-    return label_lines(lines, t.templates, t.forest, keep=P).select(*P, "p_alert", "label")
+    return derived_records(t, SCORED, lambda lines: label_lines(lines, t.templates, t.forest, keep=P), ["p_alert", "label"])
 
 
 def labelled_events(t: Tables) -> DataFrame:
@@ -145,8 +167,8 @@ def to_event_rows_plan(spark: SparkSession, root: str) -> DataFrame:
 def template_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Lines and alerts per event id, including ids no line matches and id 0."""
     t = Tables(spark, root)
-    lines = _accepted(t, ["node", "type", "component", "level", "content"])
-    scored = label_lines(lines, t.templates, t.forest, keep=P, with_event_id=True)
+    scored = derived_records(t, SCORED, lambda lines: label_lines(lines, t.templates, t.forest, P, with_event_id=True),
+                             ["eventId", "label"])
     counts = scored.groupBy(F.col("eventId").alias("event_id")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("label") == ALERT).alias("alerts"))
@@ -209,12 +231,17 @@ def late_records(spark: SparkSession, root: str, threshold_s: float = 600.0) ->
 
 
 def dedupe_log_records(spark: SparkSession, root: str) -> DataFrame:
-    return rec.dedupe_records(Tables(spark, root).log_records)
+    """Write the captured records to a table, each topic position once."""
+    path = f"{new_work_path(spark, 'dedupe_log_records')}/log_records"
+    rec.dedupe_records(Tables(spark, root).log_records).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def hourly_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines and alerts per hour of the lines' own time (null time is its own row)."""
-    events = labelled_events(Tables(spark, root))
+    t = Tables(spark, root)
+    events = derived_records(t, [*SCORED, "date", "time"], lambda lines: label_lines(
+        type_fields(lines), t.templates, t.forest, keep=[*P, "event_time"]), ["event_time", "label"])
     return events.groupBy(floor_ntz(F.col("event_time"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("label") == ALERT).alias("alerts"))
@@ -253,7 +280,7 @@ def approx_top_templates(spark: SparkSession, root: str, k: int = 10) -> DataFra
     error) and the top-k is taken over a table of at most that many rows.
     """
     t = Tables(spark, root)
-    ids = _assign(_accepted(t, ["content"]), t.templates)
+    ids = derived_records(t, ["content"], lambda lines: _assign(lines, t.templates), ["event_id"])
     counts = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
     return counts.orderBy(F.col("lines_estimate").desc(), F.col("event_id").asc()).limit(k)
 
@@ -277,8 +304,9 @@ def daily_template_share(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
 
     t = Tables(spark, root)
-    typed = type_fields(_accepted(t, ["content", "date", "time"]))
-    counts = (_assign(typed, t.templates).groupBy("date", "event_id")
+    ids = derived_records(t, ["content", "date", "time"], lambda lines: _assign(type_fields(lines), t.templates),
+                          ["date", "event_id"])
+    counts = (ids.groupBy("date", "event_id")
               .agg(F.count(F.lit(1)).alias("lines")))
     day = Window.partitionBy("date")
     return counts.select("date", "event_id", "lines",
@@ -552,7 +580,9 @@ def node_alert_rate(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    events = labelled_events(Tables(spark, root))
+    t = Tables(spark, root)
+    events = derived_records(t, [*SCORED, "date", "time"], lambda lines: label_lines(
+        type_fields(lines), t.templates, t.forest, keep=[*P, "node", "date"]), ["node", "date", "label"])
     daily = events.groupBy("node", F.col("date").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("label") == ALERT).alias("alerts"))
     node = Window.partitionBy("node")

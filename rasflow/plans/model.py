@@ -12,12 +12,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rasflow.functions.forest import Forest
 from rasflow.functions.templates import Template
 from rasflow.operators.events import features_of, label_lines
 from rasflow.operators.records import spread
+from rasflow.operators.scoring import score
 from rasflow.operators.structure import accepted_only, fence, structure_lines
 from rasflow.schemas import ALERT, FEATURES, NON_ALERT
 from rasflow.session import new_work_path
+from rasflow.sinks.versions import publish, read_latest
 from rasflow.sources.tables import Tables
 
 FIELDS = ["node", "type", "component", "level", "content"]
@@ -95,6 +98,52 @@ def train_alert_forest(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("id", "p_alert", "label")
 
 
+def exported_forest(spark: SparkSession, path: str) -> DataFrame:
+    """A saved MLlib forest over the model inputs as a node table, which every scoring job can use.
+
+    ``path`` is where the random forest model itself was saved, not a pipeline. Its leaves hold class counts; a leaf's
+    ``p_alert`` is the share of alerts.
+    """
+    nodes = spark.read.parquet(f"{path}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    inner, counts = F.col("leftChild") >= 0, F.col("impurityStats")
+    alerts = F.coalesce(F.get(counts, F.lit(1)), F.lit(0.0)) / F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+    return nodes.select(
+        "tree", F.col("id").alias("node"),
+        F.when(inner, F.get(F.array(*map(F.lit, FEATURES)), F.col("split.featureIndex"))).alias("feature"),
+        F.when(inner, F.get("split.leftCategoriesOrThreshold", F.lit(0))).alias("threshold"),
+        F.when(inner, F.col("leftChild")).alias("left"), F.when(inner, F.col("rightChild")).alias("right"),
+        F.when(~inner, alerts).alias("p_alert"))
+
+
+def correct_labels(features: DataFrame, forest: Forest) -> int:
+    """How many rows the forest labels as ``actual`` says; a row that it cannot label is not correct."""
+    scored = score(features, forest, ["actual"])
+    return scored.where((F.col("label") == ALERT) == F.col("actual")).count()
+
+
+def retrain_forest(labelled: DataFrame, templates: list[Template], forest_path: str, work_path: str, **params) -> DataFrame:
+    """Train a forest on the training ids, and put it in place of the stored one if it labels held-out lines better.
+
+    ``forest_path`` is a versioned table (:mod:`rasflow.sinks.versions`); scoring jobs that start later use the new
+    forest. The figures of both forests are written to ``work_path/report`` and returned: ``forest, correct, rows, active``.
+    """
+    spark = labelled.sparkSession
+    training, held_out = holdout_split(labelled_features(labelled, templates).checkpoint())
+    stored, rows = Forest.from_table(read_latest(spark, forest_path)), held_out.count()
+    correct = {"stored": correct_labels(held_out, stored), "new": -1}
+    if not training.isEmpty():
+        train_forest(training, **params).stages[-1].write().overwrite().save(f"{work_path}/model")
+        new = exported_forest(spark, f"{work_path}/model")
+        correct["new"] = correct_labels(held_out, Forest.from_table(new))
+        if correct["new"] > correct["stored"]:
+            publish(forest_path, new)
+    better = correct["new"] > correct["stored"]
+    report = [("stored", correct["stored"], rows, not better)] + [("new", correct["new"], rows, better)] * (correct["new"] >= 0)
+    table = spark.createDataFrame(report, "forest string, correct long, rows long, active boolean").coalesce(1)
+    table.write.mode("overwrite").parquet(f"{work_path}/report")
+    return spark.read.parquet(f"{work_path}/report")
+
+
 def confusion_matrix_of(labelled: DataFrame, tables: Tables) -> DataFrame:
     lines = accepted_labelled_lines(labelled)
     scored = label_lines(lines, tables.templates, tables.forest, keep=["id", "actual"])

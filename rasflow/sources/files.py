@@ -45,7 +45,9 @@ def stream_log_files(spark: SparkSession, folder: str, from_head: bool = True,
     lines = reader.load(folder).select("value", "_metadata")
     if checkpoint:
         lines = without_first_files(lines, spark.read.text(folder), checkpoint, from_head)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), clean_line(F.col("value")).alias("message"))
+    # Spark gives names as in an address: %20 for a space, but + for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("file_name"), clean_line(F.col("value")).alias("message"))
 
 
 def read_templates_csv(spark: SparkSession, path: str) -> DataFrame:
