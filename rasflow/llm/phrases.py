@@ -6,9 +6,9 @@ Extending a phrase by a word to its left or right takes its interval to those of
 width is the phrase's count in the shard.
 
 A phrase is frequent only if all words and pairs in it are. So the shards first exchange the counts of words and pairs
-by hash, and each gets back those of its own that are frequent in the whole corpus. Only these are extended, and only
-the phrases that result are added up by their text. The hashes merely choose what to count: equal ones cost some work,
-never a wrong count.
+by hash, and each gets back one bit for each of its own: whether it is frequent in the whole corpus. Only these are
+extended, and only the phrases that result are added up by their text. The hashes merely choose what to count: equal
+ones cost some work, never a wrong count.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -31,7 +32,7 @@ from rasflow.llm.tokens import mix
 from rasflow.sources.tables import read_table
 
 #: Text that is indexed together, and text whose words and pairs one task adds up.
-SHARD_BYTES, PART_CHARS = 8_000_000, 25_000_000
+SHARD_BYTES, PART_CHARS = 6_000_000, 15_000_000
 #: Occurrences that a phrase needs, and phrases reported for each language.
 LEAST_COUNT, MOST_PHRASES = 30, 2000
 
@@ -133,13 +134,21 @@ def word_keys(langs: list[str], lang_of: np.ndarray, words: list[bytes]) -> np.n
 
 
 def phrase_keys(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """48-bit hashes of words (one column) or pairs (two columns)."""
+    """48-bit hashes of phrases of one length, a column for each of their words."""
     found = mix(keys[words[:, 0]])
-    if words.shape[1] == 2:
-        found = mix(found + keys[words[:, 1]] * np.uint64(0x9E3779B97F4A7C15))
+    for column in words.T[1:]:
+        found = mix(found + keys[column] * np.uint64(0x9E3779B97F4A7C15))
     return found >> np.uint64(16)
 
 
+def dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The order of ``keys`` by part and value, and each filled part with its bounds in that order."""
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((keys, part))
+    at = np.flatnonzero(np.diff(part[order], prepend=-1)).tolist()
+    return order, list(zip(part[order][at].tolist(), at, [*at[1:], len(keys)]))
+
+
 def indexed_shards(docs: DataFrame, parts: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Shards of texts, and rows with the counts of each shard's words and pairs, dealt into ``parts`` by hash."""
     names = ["shard", "part", "keys", "counts", "langs", "lang_of", "words", "sequence"]
@@ -158,13 +167,11 @@ def indexed_shards(docs: DataFrame, parts: int, shard_bytes: int = SHARD_BYTES)
         single = index.single_words()
         pairs = index.extend_left(single)
         found = np.concatenate([phrase_keys(keys, single.words), phrase_keys(keys, pairs.words)])
-        counts = np.concatenate([single.counts, pairs.counts])
-        part = (found % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((found, part))
-        found, counts, part = found[order], counts[order].astype("<u4"), part[order]
-        at = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
-        yield rows([{"shard": number, "part": int(part[a]), "keys": zstandard.compress(packed_keys(found[a:b]), 1),
-                     "counts": zstandard.compress(counts[a:b].tobytes(), 1)} for a, b in zip(at, [*at[1:], len(part)])])
+        counts = np.concatenate([single.counts, pairs.counts]).astype("<u4")
+        order, bounds = dealt(found, parts)
+        found, counts = found[order], counts[order]
+        yield rows([{"shard": number, "part": part, "keys": zstandard.compress(packed_keys(found[a:b]), 1),
+                     "counts": zstandard.compress(counts[a:b].tobytes(), 1)} for part, a, b in bounds])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, shard = TaskContext.get().partitionId() << 32, Shard()
@@ -190,40 +197,40 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def frequent_keys(counts: DataFrame, least: int) -> DataFrame:
-    """For each shard, the keys it holds whose counts add up to ``least`` or more over all shards."""
+def frequent_bits(counts: DataFrame, least: int) -> DataFrame:
+    """For each shard and part, one bit for each key: whether its counts in all shards add up to ``least`` or more."""
     def add(table: pa.Table) -> pa.Table:
         keys = [unpacked_keys(zstandard.decompress(x.as_py())) for x in table["keys"]]
         sizes = [len(k) for k in keys]
         found = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), "<u4") for x in table["counts"]])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         often = (np.bincount(place, found) >= least)[place]
-        back = [k[o].tobytes() for k, o in zip(keys, np.split(often, np.cumsum(sizes)[:-1]))]
-        return pa.table({"shard": table["shard"], "frequent": pa.array(back, pa.binary())})
-
-    return counts.select("part", "shard", "keys", "counts").groupBy("part").applyInArrow(add, "shard long, frequent binary")
+        back = [np.packbits(x).tobytes() for x in np.split(often, np.cumsum(sizes)[:-1])]
+        return pa.table({"shard": table["shard"], "part": table["part"], "frequent": pa.array(back, pa.binary())})
 
+    return (counts.select("part", "shard", "keys", "counts").groupBy("part")
+            .applyInArrow(add, "shard long, part long, frequent binary"))
 
-def shard_phrases(langs: list[str], lang_of: np.ndarray, words: list[bytes], sequence: np.ndarray,
-                  frequent: np.ndarray) -> Iterator[tuple[list[str], int, list[str], np.ndarray]]:
-    """Languages, length, texts and counts of a shard's phrases whose words and pairs are all ``frequent``."""
-    keys, index = word_keys(langs, lang_of, words), WordIndex(sequence)
-
-    def often(pairs: np.ndarray) -> np.ndarray:
-        return np.isin(phrase_keys(keys, pairs), frequent)
 
+def shard_phrases(keys: np.ndarray, sequence: np.ndarray, frequent: list[bytes], parts: int) -> Iterator[Phrases]:
+    """A shard's phrases whose words and pairs are all frequent; ``frequent`` has the bits of each filled part in turn."""
+    index = WordIndex(sequence)
     single = index.single_words()
-    single = single.where(often(single.words))
     pairs = index.extend_left(single)
-    pairs = pairs.where(often(pairs.words))
+    found = np.concatenate([phrase_keys(keys, single.words), phrase_keys(keys, pairs.words)])
+    order, bounds = dealt(found, parts)
+    often = np.zeros(len(found), bool)
+    for (_, a, b), bits in zip(bounds, frequent, strict=True):
+        often[order[a:b]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+    yield single.where(often[:len(single.first)])
+    pairs = pairs.where(often[len(single.first):])
+    yield pairs
+    known = phrase_keys(keys, pairs.words)
     triples = index.extend_left(pairs)
-    triples = triples.where(often(triples.words[:, :2]))
+    triples = triples.where(np.isin(phrase_keys(keys, triples.words[:, :2]), known))
+    yield triples
     fours = index.extend_right(triples)
-    fours = fours.where(often(fours.words[:, 2:]))
-    text = ["", *[w.decode() for w in words]]
-    for found in (single, pairs, triples, fours):
-        yield ([langs[i] for i in lang_of[found.words[:, 0] - 1].tolist()], found.words.shape[1],
-               [" ".join(map(text.__getitem__, row)) for row in found.words.tolist()], found.counts)
+    yield fours.where(np.isin(phrase_keys(keys, fours.words[:, 2:]), known))
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -231,26 +238,47 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     A row of size 0 holds the number of all words of its language. ``docs`` has ``lang`` and ``text``, both filled.
     """
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = stored(indexed_shards(docs, 1 + chars // PART_CHARS, SHARD_BYTES), "phrase_shards")
-    texts = shards.where(F.col("part").isNull()).select("shard", "langs", "lang_of", "words", "sequence")
-    frequent = frequent_keys(shards.where(F.col("part").isNotNull()), least)
-
-    def count_phrases(table: pa.Table) -> pa.Table:
-        own = table.filter(pa.compute.is_valid(table["sequence"])).to_pylist()[0]
-        back = np.concatenate([np.frombuffer(x, np.uint64) for x in table["frequent"].to_pylist() if x] or [np.zeros(0, np.uint64)])
+    parts = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+    shards = stored(indexed_shards(docs, parts, SHARD_BYTES), "phrase_shards")
+    texts = shards.where(F.col("part").isNull()).select("shard", "part", "langs", "lang_of", "words", "sequence")
+    frequent = frequent_bits(shards.where(F.col("part").isNotNull()), least)
+
+    def name(table: pa.Table) -> pa.Table:
+        """A shard's phrases by part of their hash, as sorted text, which compresses well."""
+        own, *back = sorted(table.to_pylist(), key=lambda r: -1 if r["part"] is None else r["part"])
         lang_of = np.frombuffer(own["lang_of"], "<i4")
+        words = zstandard.decompress(own["words"]).split()
         sequence = np.frombuffer(zstandard.decompress(own["sequence"]), np.int32)
-        words = np.bincount(lang_of[sequence[sequence > 0] - 1], minlength=len(own["langs"]))
-        found = [(own["langs"], 0, [""] * len(words), words),
-                 *shard_phrases(own["langs"], lang_of, zstandard.decompress(own["words"]).split(), sequence, back)]
-        return pa.concat_tables([pa.table({"lang": pa.array(lang, pa.string()), "size": pa.array([size] * len(lang), pa.int32()),
-                                           "phrase": pa.array(phrase, pa.string()), "a": pa.array(n, pa.int64())})
-                                 for lang, size, phrase, n in found])
-
-    together = texts.unionByName(frequent, allowMissingColumns=True)
-    counted = together.groupBy("shard").applyInArrow(count_phrases, "lang string, size int, phrase string, a long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a")).where((F.col("size") == 0) | (F.col("a") >= least))
+        keys = word_keys(own["langs"], lang_of, words)
+        total = np.bincount(lang_of[sequence[sequence > 0] - 1], minlength=len(own["langs"]))
+        rows = [(0, lang, b"", np.array([n], "<u4")) for lang, n in zip(own["langs"], total.tolist())]
+        text = [b"", *words]
+        for found in shard_phrases(keys, sequence, [r["frequent"] for r in back], parts):
+            order, bounds = dealt(phrase_keys(keys, found.words), parts)
+            lang, counts = lang_of[found.words[:, 0] - 1], found.counts.astype("<u4")
+            for part, a, b in bounds:
+                for i in np.unique(lang[order[a:b]]).tolist():
+                    mine = order[a:b][lang[order[a:b]] == i]
+                    named = sorted(zip([b" ".join(map(text.__getitem__, r)) for r in found.words[mine].tolist()], counts[mine].tolist()))
+                    rows.append((part, own["langs"][i], b"\n".join(p for p, _ in named), np.array([n for _, n in named], "<u4")))
+        return pa.table({"part": pa.array([r[0] for r in rows], pa.int64()), "lang": pa.array([r[1] for r in rows], pa.string()),
+                         "phrases": pa.array([zstandard.compress(r[2], 3) for r in rows], pa.binary()),
+                         "counts": pa.array([zstandard.compress(r[3].tobytes(), 1) for r in rows], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        """Add up the counts of each phrase of one part and language."""
+        phrases = [zstandard.decompress(x.as_py()).decode().split("\n") for x in table["phrases"]]
+        found = pa.table({"phrase": pa.chunked_array([pa.array(p, pa.string()) for p in phrases]), "a": pa.array(np.concatenate(
+            [np.frombuffer(zstandard.decompress(x.as_py()), "<u4") for x in table["counts"]]).astype(np.int64))})
+        found = found.group_by("phrase", use_threads=False).aggregate([("a", "sum")])
+        found = found.filter(pc.or_(pc.equal(found["phrase"], ""), pc.greater_equal(found["a_sum"], least)))
+        size = pc.if_else(pc.equal(found["phrase"], ""), 0, pc.add(pc.count_substring(found["phrase"], " "), 1))
+        return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(found), pa.string()), "size": size.cast(pa.int32()),
+                         "phrase": found["phrase"], "a": found["a_sum"]})
+
+    named = (texts.unionByName(frequent, allowMissingColumns=True).groupBy("shard")
+             .applyInArrow(name, "part long, lang string, phrases binary, counts binary"))
+    return named.groupBy("part", "lang").applyInArrow(add, "lang string, size int, phrase string, a long")
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = MOST_PHRASES) -> DataFrame:
