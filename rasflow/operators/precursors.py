@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rasflow.functions.times import utc_micros
@@ -21,10 +21,10 @@ def followed_by_alert(lines: DataFrame, window_s: int = 3600) -> DataFrame:
     timed = timed.withColumn("_interval", F.expr(f"(_us - pmod(_us, {width})) DIV {width}"))
     alerts = timed.where(F.col("label") == ALERT).groupBy("node", "_interval").agg(
         F.min("_us").alias("first"), F.max("_us").alias("last"))
-    own = alerts.select("node", "_interval", F.col("last").alias("_last"), F.lit(None).cast("bigint").alias("_next"))
-    before = alerts.select("node", (F.col("_interval") - 1).alias("_interval"), F.lit(None).cast("bigint").alias("_last"),
-                           F.col("first").alias("_next"))
-    times = own.unionByName(before).groupBy("node", "_interval").agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
+    # An interval's last alert counts for its own lines, its first one for those of the interval before.
+    told = F.expr("array(struct(_interval, last AS _last, CAST(NULL AS BIGINT) AS _next), "
+                  "struct(_interval - 1 AS _interval, CAST(NULL AS BIGINT) AS _last, first AS _next))")
+    times = alerts.select("node", F.inline(told)).groupBy("node", "_interval").agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
     found = timed.where(F.col("label") == NON_ALERT).join(times, ["node", "_interval"], "left")
     followed = F.coalesce(F.col("_last") > F.col("_us"), F.lit(False)) | F.coalesce(F.col("_next") <= F.col("_us") + width, F.lit(False))
     return found.select(*lines.columns, followed.alias("followed"))
@@ -34,7 +34,7 @@ def precursor_rates(lines: DataFrame, key: str = "event_id", window_s: int = 360
     """Per ``key``: non-alert lines, those followed by an alert, their share, and its ratio to the share of all lines."""
     counts = followed_by_alert(lines, window_s).groupBy(key).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("followed").alias("followed"))
-    overall = counts.agg((F.sum("followed") / F.sum("lines")).alias("_overall"))  # one row
+    everything = Window.partitionBy()  # over one row for each key
     share = F.col("followed") / F.col("lines")
-    return counts.join(F.broadcast(overall)).select(
-        key, "lines", "followed", share.alias("followed_share"), F.try_divide(share, F.col("_overall")).alias("lift"))
+    overall = F.sum("followed").over(everything) / F.sum("lines").over(everything)
+    return counts.select(key, "lines", "followed", share.alias("followed_share"), F.try_divide(share, overall).alias("lift"))

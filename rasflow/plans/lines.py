@@ -50,11 +50,13 @@ def derived_records(t: Tables, fields: list[str], derive: Callable[[DataFrame],
     """``results`` that ``derive`` works out of each distinct accepted line, with the line's position.
 
     Copies of a record are dropped by their position and results, so the
-    shuffle carries those and not the text they come from.
+    shuffle carries those and not the text they come from.  The fence keeps
+    later filters above that shuffle, so that plans which use the results
+    several times work them out once.
     """
     lines = structured_records(t.log_records).select(*P, "reject_reason", *[f for f in fields if f not in P])
     accepted = accepted_only(fence(lines)).drop("reject_reason")
-    return rec.distinct_positions(derive(accepted).select(*P, *[r for r in results if r not in P]))
+    return fence(rec.distinct_positions(derive(accepted).select(*P, *[r for r in results if r not in P])))
 
 
 def read_kafka_lines(spark: SparkSession, root: str) -> DataFrame:
