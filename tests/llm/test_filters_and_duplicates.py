@@ -47,6 +47,17 @@ def test_near_copies_share_a_group_and_others_do_not(spark):
     assert near_documents.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_only_copies_are_dropped_whatever_their_ids(spark):
+    a, b, c = (" ".join(_words(seed, 40)) for seed in (11, 12, 13))  # made-up texts
+    for ids, texts, kept in [([None, None, None, 4], [a, b, a, c], [a, b, c]), ([1, 1, 2], [a, b, a], [a, b]),
+                             ([1, 1], [a, a], [a]), ([5, 3, None], [a, a, a], [a])]:
+        rows = spark.createDataFrame([(i, t, "clash") for i, t in zip(ids, texts)], "doc_id long, text string, node string")
+        left = near_documents.drop_near_duplicates(rows)
+        assert left.columns == rows.columns
+        assert sorted(r.text for r in left.collect()) == sorted(kept)
+    assert left.first().doc_id == 3
+
+
 def test_samples_agree_with_the_weighted_similarity():
     draw = np.random.default_rng(2)
     shingles = np.unique(draw.integers(0, 1 << 63, 500, dtype=np.uint64))
