@@ -18,7 +18,7 @@ from rasflow.sources.tables import read_table
 #: Weight of the single-word model next to the pairs seen after a word.
 PRIOR = 100.0
 #: Tokens that one task scores, and the text that is packed together on the way there.
-SHARE_TOKENS, PACK_BYTES = 4_000_000, 1 << 23
+SHARE_TOKENS, PACK_BYTES = 2_000_000, 1 << 23
 #: A word that makes up more than this part of all tokens is frequent; its pairs are spread over all shares.
 FREQUENT = 1e-3
 END, START = np.uint64(0x51ED270B9F8A3C17), np.uint64(0x2545F4914F6CDD1D)
