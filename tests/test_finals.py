@@ -43,6 +43,11 @@ def test_windows_and_sessions_are_handed_on_once_as_they_end(spark, small, tmp_p
         assert spark.read.parquet(path).count() == sum(want.values())
 
 
+def test_a_stream_without_alerts_has_no_sessions(spark, tmp_path):
+    assert jobs.final_sessions(str(tmp_path / "none"), str(tmp_path / "final")).finish(spark).count() == 0
+    assert jobs.final_windows(str(tmp_path / "none"), str(tmp_path / "final windows")).finish(spark).count() == 0
+
+
 def test_a_late_change_withdraws_the_old_result(spark, tmp_path):
     path = str(tmp_path / "log")
 
