@@ -9,6 +9,9 @@ and the attempt number (1-based) and answers with one outcome per row:
 * ``status`` ``"transient"`` (timeouts, refused connections): retried;
 * ``status`` ``"permanent"`` (the service rejected the request): not retried.
 
+A predictor that raises an exception, or answers with another number of rows,
+has failed for all rows of that call, which counts as transient.
+
 Each row is tried at most ``max_calls`` times.  Rows that end without an
 answer keep a null label.  Retrying works on whole Arrow batches, so a
 waiting period is paid once per batch and attempt, not once per row.
@@ -16,6 +19,7 @@ waiting period is paid once per batch and attempt, not once per row.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 
@@ -26,9 +30,22 @@ from rasflow.schemas import NON_ALERT
 
 OK, TRANSIENT, PERMANENT = "ok", "transient", "permanent"
 
+log = logging.getLogger(__name__)
+
 Predictor = Callable[[pd.DataFrame, int], pd.DataFrame]
 
 
+def _answer(predictor: Predictor, rows: pd.DataFrame, attempt: int) -> pd.DataFrame:
+    try:
+        answer = predictor(rows, attempt)
+        if len(answer) == len(rows):
+            return answer
+        log.warning("call %d answered %d of %d rows", attempt, len(answer), len(rows))
+    except Exception:
+        log.warning("call %d failed for %d rows", attempt, len(rows), exc_info=True)
+    return pd.DataFrame({"status": [TRANSIENT] * len(rows), "label": [None] * len(rows)})
+
+
 def score_with_fallback(df: DataFrame, predictor: Predictor, key: str = "id",
                         max_calls: int = 3, backoff_s: float = 2.0) -> DataFrame:
     """``key, label, calls`` for every input row (narrow, via ``mapInPandas``)."""
@@ -43,7 +60,7 @@ def score_with_fallback(df: DataFrame, predictor: Predictor, key: str = "id",
                 idx = pending[pending].index
                 if len(idx) == 0:
                     break
-                answer = predictor(batch.loc[idx].reset_index(drop=True), attempt)
+                answer = _answer(predictor, batch.loc[idx].reset_index(drop=True), attempt)
                 answer.index = idx
                 calls.loc[idx] += 1
                 ok = answer["status"] == OK

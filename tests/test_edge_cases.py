@@ -193,6 +193,18 @@ def test_fallback_outcomes(spark):
     assert got == {1: ("Alert", 3), 2: (None, 3), 3: (None, 1), 4: ("Non-alert", 1)}
 
 
+def test_a_predictor_that_raises_or_answers_short_is_called_again(spark):
+    def predictor(batch: pd.DataFrame, attempt: int) -> pd.DataFrame:
+        if attempt == 1:
+            raise ConnectionError("refused")
+        return pd.DataFrame({"status": OK, "label": "Alert"}, index=range(len(batch) - (attempt == 2)))
+
+    df = spark.range(4).coalesce(1)
+    got = [tuple(r) for r in score_with_fallback(df, predictor, backoff_s=0).collect()]
+    assert got == [(i, "Alert", 3) for i in range(4)]
+    assert {r["label"] for r in score_with_fallback(df, predictor, max_calls=1, backoff_s=0).collect()} == {None}
+
+
 def test_alert_flag_and_counts(spark):
     events = spark.createDataFrame([(1, "Alert", "FATAL", "RAS", "APP"), (2, "Non-alert", "INFO", "RAS", "APP"),
                                     (3, None, "INFO", "RAS", "APP"), (4, "alert", None, "NULL", None)],
