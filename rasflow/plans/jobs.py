@@ -37,15 +37,15 @@ def land_rows(spark: SparkSession, path: str, rows: DataFrame, required: list[st
     """Store rows with a surrogate ``id`` and load time ``create_at``.
 
     Rows with a null in a ``required`` column break the table's NOT NULL rule:
-    they are written to ``quarantine_path`` instead.  Returns the stored table.
+    they are written to ``quarantine_path`` instead.  Each part is read and
+    written on its own, without a copy of all rows in between: the few nulls
+    are a filter that reaches the scan.  Returns the stored table.
     """
     ok = F.lit(True)
     for c in required:
         ok = ok & F.col(c).isNotNull()
-    checked = rows.withColumn("_ok", ok).checkpoint()
-    checked.filter(~F.col("_ok")).drop("_ok").write.mode("append").parquet(quarantine_path)
-    good = checked.filter("_ok").drop("_ok").withColumn("create_at", F.localtimestamp())
-    store.append_with_ids(spark, path, good)
+    rows.filter(~ok).write.mode("append").parquet(quarantine_path)
+    store.append_with_ids(spark, path, rows.filter(ok).withColumn("create_at", F.localtimestamp()))
     return spark.read.parquet(path)
 
 
@@ -131,13 +131,11 @@ def append_events(spark: SparkSession, store_path: str, events: DataFrame) -> Da
 
 def dedupe_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Rewrite the store keeping, per group of copies, the row with the smallest id."""
-    stored = store.read_store(spark, store_path)
-    cols = stored.columns
-    first = (stored.groupBy(*EVENT_IDENTITY)
-             .agg(F.min(F.struct("id", *[c for c in cols if c not in EVENT_IDENTITY and c != "id"])).alias("_k")))
-    rows = first.select(*[F.col(c) if c in EVENT_IDENTITY else F.col("_k")[c].alias(c) for c in cols])
-    store.replace_table(store_path, rows)
-    return spark.read.parquet(store_path)
+    stored = store.read_store_with_batches(spark, store_path)
+    first = stored.groupBy(*EVENT_IDENTITY).agg(
+        F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in ("time", "batch")])
+    store.rewrite_store(store_path, first.select(*stored.columns))
+    return store.read_store(spark, store_path)
 
 
 def relabel_rows(stored: DataFrame, templates: list[Template], forest: Forest) -> DataFrame:
@@ -157,11 +155,11 @@ def relabel_store(spark: SparkSession, store_path: str, templates: list[Template
 
     Returns ``id, old_label, label``.
     """
-    stored = store.read_store(spark, store_path)
+    stored = store.read_store_with_batches(spark, store_path)
     scored = relabel_rows(stored, templates, forest).checkpoint()
     updated = scored.select(*[F.col("label") if c == "label" else F.col("_row")[c].alias(c)
                               for c in stored.columns])
-    updated.write.mode("overwrite").parquet(store_path)
+    store.rewrite_store(store_path, updated)
     return scored.select(F.col("_row.id").alias("id"), F.col("_row.label").alias("old_label"), "label")
 
 

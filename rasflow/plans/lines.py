@@ -59,11 +59,6 @@ def derived_records(t: Tables, fields: list[str], derive: Callable[[DataFrame],
     return fence(rec.distinct_positions(derive(accepted).select(*P, *[r for r in results if r not in P])))
 
 
-def read_kafka_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct topic records with the value decoded as UTF-8 (invalid bytes dropped)."""
-    return rec.read_kafka_lines(Tables(spark, root).log_records)
-
-
 def structure_logs(spark: SparkSession, root: str) -> DataFrame:
     """Nine text fields per structurable line (dates are not checked here)."""
     lines = _distinct_lines(Tables(spark, root), LINE_FIELDS)

@@ -21,15 +21,19 @@ def archive_rows(df: DataFrame, message: str, ts: str) -> DataFrame:
     return df.select(F.col(message).alias("value"), *time_parts(F.col(ts)))
 
 
+def by_minute(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by minute, so that a write makes few files per minute; a burst is split over several tasks."""
+    return rows.hint("rebalance", *[F.col(p) for p in ARCHIVE_PARTS])
+
+
 def write_archive(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write ``value`` as text lines under ``year=/month=/day=/hour=/minute=`` folders.
 
-    Each task writes the minutes it holds, so a burst minute is spread over
-    as many tasks as its rows came in (no shuffle that would put one hot
-    minute in one task); tasks commit their files directly (committer
+    The number of files follows the minutes and the size of their text, not
+    the number of tasks; tasks commit their files directly (committer
     algorithm 2), which matters when a write creates one folder per minute.
     """
-    (rows.write.mode(mode)
+    (by_minute(rows).write.mode(mode)
      .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy(*ARCHIVE_PARTS).text(path))
 

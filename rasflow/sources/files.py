@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rasflow.functions.text import clean_line
-from rasflow.operators.matching import MAX_TEMPLATES
 from rasflow.sources.start import without_first_files
 
 
@@ -20,12 +19,6 @@ def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).select(clean_line(F.col("value")).alias("message"))
 
 
-def read_log_lines_with_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """As :func:`read_log_lines`, with the file's base name as ``file_name``."""
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"), clean_line(F.col("value")).alias("message"))
-
-
 def stream_log_files(spark: SparkSession, folder: str, from_head: bool = True,
                      max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Follow a folder of finished log files as a stream of ``file_name, message``.
@@ -57,7 +50,7 @@ def read_templates_csv(spark: SparkSession, path: str) -> DataFrame:
     fields, nothing trimmed).  ``ordinal`` is the 0-based data line position
     and ``event_id`` the number after the last ``E`` of the id.  The file is
     read whole (quoted fields may span lines), so it is one partition and
-    keeps its order; its size is checked before numbering.
+    keeps its order.
     """
     raw = (spark.read.option("header", "true").option("multiLine", "true")
            .option("escape", '"').option("quote", '"')
@@ -65,11 +58,8 @@ def read_templates_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("nullValue", None).option("emptyValue", "")
            .option("mode", "FAILFAST").option("encoding", "UTF-8")
            .schema("EventId string, EventTemplate string").csv(path))
-    n = raw.count()
-    if n > MAX_TEMPLATES:
-        raise ValueError(f"{n} templates; at most {MAX_TEMPLATES} are supported")
     numbered = raw.select(F.monotonically_increasing_id().alias("_pos"), "*")
-    # A bounded dictionary: a single-partition window is fine here.
+    # One file is one partition already, so the window moves nothing.
     ordinal = F.row_number().over(Window.orderBy("_pos")) - 1
     ids = F.substring_index("EventId", "E", -1).try_cast("int")
     return numbered.select(

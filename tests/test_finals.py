@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rasflow.operators.records import read_kafka_lines
 from rasflow.plans import jobs as batch_jobs
 from rasflow.plans import lines, streams
 from rasflow.sources.tables import Tables
@@ -70,6 +71,6 @@ def test_rejected_lines_are_quarantined(spark, small, tmp_path):
     t = Tables(spark, small)
     batch_jobs.backfill_events(spark, t.log_records, t.templates, t.forest, str(tmp_path / "store"), str(tmp_path / "rejects"),
                                "2026-02-03", "2026-02-05")
-    delivered = lines.read_kafka_lines(spark, small).where(F.to_date("kafka_ts").between("2026-02-03", "2026-02-05"))
+    delivered = read_kafka_lines(Tables(spark, small).log_records).where(F.to_date("kafka_ts").between("2026-02-03", "2026-02-05"))
     want = split.where("reject_reason IS NOT NULL").join(delivered.drop("message"), ["kafka_partition", "kafka_offset"], "left_semi")
     assert bag(spark.read.parquet(str(tmp_path / "rejects"))) == bag(want) and want.count() > 0

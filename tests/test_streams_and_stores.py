@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from rasflow.operators.sessions import gap_sessions
 from rasflow.plans import jobs, lines, streams
-from rasflow.schemas import ALERT, EVENT_COLUMNS
+from rasflow.operators.records import read_kafka_lines
+from rasflow.schemas import ALERT, EVENT_COLUMNS, PARSED_LOGS_FEATURES
+from rasflow.sinks.archive import archive_rows, read_archive, write_archive
+from rasflow.sinks.store import read_store, read_store_with_batches, rewrite_store
 from rasflow.sources.tables import Tables
 from rasflow.streaming import jobs as streaming
 from rasflow.streaming.sources import TopicSource
@@ -87,6 +90,36 @@ def test_fan_out_sinks_agree(spark, small):
     assert bag(stripped, ["message"]) == bag(archive, ["message"])
 
 
+def test_archive_has_few_files_per_minute(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    rows = spark.range(0, 4000, 1, 16).select(
+        F.col("id").cast("string").alias("message"), F.timestamp_seconds(F.col("id") % 5 * 60).alias("ts"))
+    write_archive(archive_rows(rows, "message", "ts"), path)
+    assert len(list((tmp_path / "archive").rglob("part-*.txt"))) == 5
+    assert bag(read_archive(spark, path), ["minute", "message"]) == Counter((i % 5, str(i)) for i in range(4000))
+
+
+def test_topic_read_as_a_stream_gives_every_record_once(spark, small):
+    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "message"]
+    assert bag(streams.read_kafka_lines(spark, small), cols) == bag(read_kafka_lines(Tables(spark, small).log_records), cols)
+
+
+def test_landing_keeps_values_and_sets_nulls_aside(spark, small, tmp_path):
+    t = Tables(spark, small)
+    assert bag(jobs.land_test_raw_logs(spark, small), ["message", "label"]) == bag(t.labelled_lines, ["message", "label"])
+    cols = ["timestamp", *PARSED_LOGS_FEATURES]
+    parsed = jobs.land_parsed_logs(spark, small)
+    assert bag(parsed, cols) == bag(jobs.parsed_log_rows(t), cols)
+    assert parsed.select("id").distinct().count() == parsed.count()
+
+    rows = spark.createDataFrame([("a", True), (None, True), ("b", None), ("a", True)], "message string, label boolean")
+    for times in (1, 2):
+        landed = jobs.land_rows(spark, str(tmp_path / "lines"), rows, ["message", "label"], str(tmp_path / "aside"))
+        assert bag(landed, ["message", "label"]) == Counter({("a", True): 2 * times})
+        assert landed.select("id").distinct().count() == 2 * times
+    assert bag(spark.read.parquet(str(tmp_path / "aside")), ["message", "label"]) == Counter({(None, True): 2, ("b", None): 2})
+
+
 def test_topic_and_landing(spark, small):
     published = jobs.write_kafka_lines(spark, small)
     records = lines.dedupe_log_records(spark, small).filter(F.col("value").isNotNull())
@@ -124,11 +157,35 @@ def test_store_dedupe_is_idempotent(spark, small, store):
     assert len(ids_once) == groups
 
 
+def test_a_failed_rewrite_leaves_the_store_as_it_was(spark, store):
+    before = bag(read_store(spark, store), ["id", *EVENT_COLUMNS])
+    broken = read_store_with_batches(spark, store).withColumn(
+        "node", F.when(F.col("id") % 7 == 3, F.raise_error(F.lit("lost"))).otherwise(F.col("node")))
+    with pytest.raises(Exception, match="lost"):
+        rewrite_store(store, broken)
+    assert bag(read_store(spark, store), ["id", *EVENT_COLUMNS]) == before
+
+
+def test_a_batch_repeated_after_a_rewrite_is_stored_once(spark, small, store):
+    t = Tables(spark, small)
+    events = t.event_logs.select(F.lit(2).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+                                 F.concat("node", F.lit("-new")).alias("node"), *[c for c in EVENT_COLUMNS if c != "node"])
+    events = events.dropDuplicates([c for c in EVENT_COLUMNS if c != "time"]).where("node is not null")
+    write = streaming.event_folder(store)
+    write(events, 7)
+    once = bag(jobs.dedupe_store(spark, store), ["id", *NO_TIME])
+    write(events, 7)
+    assert bag(read_store(spark, store), ["id", *NO_TIME]) == once
+    jobs.relabel_store(spark, store, t.templates, t.forest)
+    write(events, 7)
+    assert read_store(spark, store).count() == once.total()
+
+
 def test_relabel_changes_only_labels(spark, small, store):
     t = Tables(spark, small)
     before = spark.read.parquet(store).collect()
     changes = {r["id"]: r for r in jobs.relabel_store(spark, store, t.templates, t.forest).collect()}
-    after = {r["id"]: r for r in spark.read.parquet(store).collect()}
+    after = {r["id"]: r for r in read_store(spark, store).collect()}
     assert len(after) == len(before)
     for r in before:
         a = after[r["id"]]
