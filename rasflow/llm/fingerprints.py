@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rasflow.llm.storage import stored
+from rasflow.llm.lines import with_rows
 from rasflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -44,20 +47,40 @@ def as_text(sketch: str) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.hex(h)), ",")
 
 
-def following(ids: DataFrame) -> DataFrame:
-    """``doc_id, next_id`` in ascending order; the last one's next is the first. Nulls are left out.
+_KEY = "struct<nameless: boolean, doc_id: bigint, _row: bigint>"
+
+
+def range_starts(keys: DataFrame, ranges: int) -> Column:
+    """The first ``key`` of each of at most ``ranges`` ranges of similar size, as an ascending array.
+
+    Only the keys are exchanged, and only the starts come to the driver.
+    """
+    ranged = keys.select("key").repartitionByRange(ranges, "key").withColumn("range", F.spark_partition_id())
+    starts = ranged.groupBy("range").agg(F.min("key").alias("first")).agg(F.array_sort(F.collect_list("first")).alias("starts"))
+    return F.from_json(F.lit(json.dumps([r.asDict() for r in starts.first()["starts"]])), f"array<{_KEY}>")
+
+
+def with_next(docs: DataFrame, columns: Callable[[DataFrame], DataFrame], taken: list[str]) -> DataFrame:
+    """What ``columns`` makes of each row, and the columns ``taken`` of the following row as ``next_`` and their name.
 
-    The ids are split into ranges that are ordered on their own; only the first id of each range is compared across.
+    ``docs`` holds a unique ``key``, which sets the order; the last row is followed by the first. The rows are dealt to
+    ranges of keys, which are ordered on their own. The first row of a range is also sent, as a guest, to the end of the
+    range before, so each row travels once and no range waits for another.
     """
-    parts = max(1, int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = stored(ids.where("doc_id is not null").select("doc_id").distinct().repartitionByRange(parts, "doc_id")
-                    .withColumn("part", F.spark_partition_id()), "ranges")
-    firsts = sorted((r["first"], r["part"]) for r in ranged.groupBy("part").agg(F.min("doc_id").alias("first")).collect())
-    after = {part: firsts[(i + 1) % len(firsts)][0] for i, (_, part) in enumerate(firsts)}
-    bridge = ids.sparkSession.createDataFrame([*after.items()], "part int, first long")
-    order = Window.partitionBy("part").orderBy("doc_id")
-    return (ranged.withColumn("next_id", F.lead("doc_id").over(order)).join(F.broadcast(bridge), "part")
-            .select("doc_id", F.coalesce("next_id", "first").alias("next_id")))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = range_starts(docs, ranges)
+    # Binary search: how many ranges start at or before the key.
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(ranges.bit_length()))])
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= F.col("key"), at + step).otherwise(at))
+    docs = docs.withColumn("range", place)
+    own = F.struct("range", F.lit(False).alias("guest"))
+    before = F.struct(F.when(F.col("range") > 1, F.col("range") - 1).otherwise(F.size(starts)).alias("range"), F.lit(True).alias("guest"))
+    first = F.get(starts, F.col("range") - 1) == F.col("key")
+    dealt = docs.withColumn("to", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own)))).drop("range")
+    order = Window.partitionBy("range").orderBy("guest", "key")
+    placed = columns(dealt.select("*", "to.*").drop("to").repartition("range"))
+    return (placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in taken])
+            .where("not guest").drop("range", "guest"))
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -65,29 +88,22 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     The last quarter of the text, rounded down, gives way to as many characters from the start of the next
     document in ascending doc_id. Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next``. Null texts are empty. Of rows that share a doc_id, the smallest text counts; rows without one have no
-    place in the order and are left out.
+    near_next, from_sources``; the last is the share of the edited text's shingles found in the merged fingerprints of the two
+    texts that it comes from. Null texts are empty. Every row is a document: rows that share a doc_id follow each
+    other in the order in which they are stored, and rows without one come last. An empty table gives an empty one.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text")) if _repeats(texts) else texts
-    order = following(texts)
-    lengths = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"))
-    # What each document has to send to the one before it.
-    wanted = stored(order.join(lengths, "doc_id").select(
-        F.col("next_id").alias("doc_id"), F.col("doc_id").alias("previous_id"), F.floor(F.col("n_chars") / 4).alias("wanted")), "wanted")
-    sketched = stored(with_sketch(texts.join(wanted, "doc_id"), "text", "sketch"), "sketches")
-    heads = sketched.select(F.col("previous_id").alias("doc_id"), F.col("sketch").alias("next_sketch"),
-                            F.expr("substring(text, 1, cast(wanted as int))").alias("head"))
-    edited = sketched.select("doc_id", "text", "sketch").join(heads, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    edited = edited.withColumn("edited", F.concat(F.expr("substring(text, 1, cast(n_chars - floor(n_chars / 4) as int))"), "head"))
-    edited = with_sketch(edited.select("doc_id", "n_chars", "edited", "sketch", "next_sketch"), "edited", "edited_sketch")
-    return edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("sketch").alias("fingerprint"),
-                         as_text("edited_sketch").alias("edited_fingerprint"), likeness("sketch", "edited_sketch").alias("near_edited"),
-                         likeness("sketch", "next_sketch").alias("near_next"))
-
-
-def _repeats(texts: DataFrame) -> bool:
-    return not texts.groupBy("doc_id").count().where("count > 1").isEmpty()
+    docs = with_rows(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").cast("long").alias("doc_id"), "_row")
+    texts = docs.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(texts, lambda rows: with_sketch(rows, "text", "sketch"), ["text", "sketch"])
+    pairs = pairs.withColumn("n_chars", F.length("text").cast("long"))
+    edited = F.expr("concat(substring(text, 1, cast(n_chars - floor(n_chars / 4) as int)), "
+                    "substring(next_text, 1, cast(floor(n_chars / 4) as int)))")
+    pairs = with_sketch(pairs.select("key.doc_id", "n_chars", edited.alias("edited"), "sketch", "next_sketch"), "edited", "edited_sketch")
+    return pairs.withColumn("sources", F.array_union("sketch", "next_sketch")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("sketch").alias("fingerprint"),
+        as_text("edited_sketch").alias("edited_fingerprint"), likeness("sketch", "edited_sketch").alias("near_edited"),
+        likeness("sketch", "next_sketch").alias("near_next"), containment("edited_sketch", "sources").alias("from_sources"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rasflow.llm import fingerprints, graph, language, lines, near_documents, near_vectors, quality, url_lists
@@ -172,3 +175,50 @@ def test_lists_count_as_they_were_at_the_time(spark):
     assert len(rows) == 25
     blocked = {(r.page_id, r.fetched_at): r.lists for r in rows if r.blocked}
     assert blocked == {(0, at(2)): ["ads"], (0, at(4, 30)): ["ads", "malware"], (0, at(5)): ["malware"], (1, at(2)): ["ads"], (1, at(4, 30)): ["ads"]}
+
+
+def _sketch(text: str) -> set[str]:
+    words = [xxhash.xxh64(w.encode(), seed=42).intdigest() for w in re.split("[ \n\r\t\x0b\x0c]+", text.lower()) if w]
+    runs = []
+    for i in range(max(1, len(words) - 4)):
+        run = 42
+        for word in words[i:i + 5]:
+            run = xxhash.xxh64(word.to_bytes(8, "little"), seed=run).intdigest()
+        runs.append(run >> 1)
+    return {f"{h:X}" for h in runs if h < 1 << 60} | {f"{min(runs):X}"}
+
+
+def test_fingerprints_equal_a_plain_computation(spark):
+    """Odd rows included: shared and missing ids, repeated, empty and null texts, and columns with clashing names."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("aé bc Def gh\n ij kl mn op".split(" "), k=k)) for k in (0, 1, 4, 5, 6, 30, 200, 3000, 40, 41, 200)]
+    rows = [(i, t, "x", 1) for i, t in enumerate(texts)] + [(4, texts[5], "x", 1), (4, texts[5], "x", 1), (None, None, "x", 1), (None, texts[6], None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sketch string, range int")
+    got = fingerprints.fingerprint_edits(docs).collect()
+    assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
+    first = {i: t for i, t in enumerate(texts)}
+    for r in got:
+        if r.doc_id not in (3, 4, 10, None):  # these are followed by one of several rows
+            text, after = first[r.doc_id], first[r.doc_id + 1]
+            cut = len(text) // 4
+            edited = text[:len(text) - cut] + after[:cut]
+            own, other, new = _sketch(text), _sketch(after), _sketch(edited)
+            assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+            assert (set(r.fingerprint.split(",")), set(r.edited_fingerprint.split(","))) == (own, new)
+            assert r.near_edited == pytest.approx(len(own & new) / len(own | new))
+            assert r.near_next == pytest.approx(len(own & other) / len(own | other))
+            assert r.from_sources == pytest.approx(len(new & (own | other)) / len(new))
+    assert Counter(r.n_chars for r in got) == Counter(len(r[1] or "") for r in rows)
+    assert fingerprints.fingerprint_edits(docs.limit(0)).collect() == []
+
+
+def test_sketches_merge_and_show_a_short_text_in_a_long_one(spark):
+    draw = random.Random(4)
+    parts = [" ".join(str(draw.randrange(10 ** 6)) for _ in range(n)) for n in (300, 20_000)]
+    frame = spark.createDataFrame([(*parts, " ".join(parts))], "short string, long string, both string")
+    for column in ("short", "long", "both"):
+        frame = fingerprints.with_sketch(frame, column, f"{column}_sketch")
+    row = frame.withColumn("merged", F.array_union("short_sketch", "long_sketch")).select(
+        fingerprints.containment("short_sketch", "both_sketch"), fingerprints.containment("short_sketch", "long_sketch"),
+        fingerprints.likeness("merged", "both_sketch"), fingerprints.likeness("short_sketch", "both_sketch")).first()
+    assert row[0] > 0.99 and row[1] == 0 and row[2] > 0.99 and row[3] < 0.05
