@@ -165,59 +165,73 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
                 rows = []
                 for s in range(shares):
                     some = order[cuts[s]:cuts[s + 1]]
-                    distinct, counts = np.unique(words[some], return_counts=True)
                     own = s == pack % shares  # one share passes on what identifies the texts
-                    rows.append((s, pack, end - first, distinct.tobytes(), counts.astype(np.uint32).tobytes(),
+                    if not (own or len(some)):
+                        continue
+                    distinct, counts = np.unique(words[some], return_counts=True)
+                    rows.append((s, pack, distinct.tobytes(), counts.astype(np.uint32).tobytes(),
                                  (before[some] >> np.uint64(32)).astype(np.uint32).tobytes(), doc[some].tobytes(),
                                  np.packbits(learn[first:end]).tobytes(),
                                  ids[first:end] if own else None, np.diff(bounds) if own else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), DEALT.types)], schema=DEALT)
                 pack += 1
 
+    def read(pack: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = np.repeat(np.frombuffer(pack["words"].as_buffer(), np.uint64), np.frombuffer(pack["counts"].as_buffer(), np.uint32))
+        return words, np.frombuffer(pack["before"].as_buffer(), np.uint32), np.frombuffer(pack["docs"].as_buffer(), np.uint32)
+
     def score(table: pa.Table) -> pa.Table:
         corpus = shared.value
-        packs = table.to_pylist()
-        words = np.concatenate([np.repeat(np.frombuffer(p["words"], np.uint64), np.frombuffer(p["counts"], np.uint32)) for p in packs])
-        before = np.concatenate([np.frombuffer(p["before"], np.uint32) for p in packs])
-        starts = np.cumsum([0, *[p["texts"] for p in packs]])
-        doc = np.concatenate([np.frombuffer(p["docs"], np.uint32) + at for p, at in zip(packs, starts)])
-        learn = np.concatenate([np.unpackbits(np.frombuffer(p["learn"], np.uint8), count=p["texts"]) for p in packs]).astype(bool)
-        taught = learn[doc]
-        trie = BigramTrie(words[taught], before[taught], corpus)
-        at, counts = trie.count(words)
-        if len(corpus.frequent):  # a frequent word may be new to this share
-            often = np.minimum(np.searchsorted(corpus.frequent, words), len(corpus.frequent) - 1)
-            counts = np.where(corpus.frequent[often] == words, corpus.counts[often], counts)
-        chance = (counts + 0.5) / corpus.scale
-        follows = np.where(words == END, 0.0, np.log10(counts + PRIOR))  # of the word as the next token's predecessor
-        sums = [np.bincount(doc, x, starts[-1]) for x in
-                (np.log10(chance), trie.weigh(at, before, chance) - follows, (counts > 0).astype(float))]
-        return pa.table([pa.array([p["pack"] for p in packs]),
-                         *[pa.array([x[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary()) for x in sums],
-                         table["ids"], table["lengths"]], schema=SUMS)
+        packs = [dict(zip(table.column_names, row)) for row in zip(*table.columns)]
+
+        def taught() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for pack in packs:
+                words, before, doc = read(pack)
+                some = np.unpackbits(np.frombuffer(pack["learn"].as_buffer(), np.uint8)).astype(bool)[doc]
+                yield words[some], before[some]
+
+        trie = BigramTrie(*map(np.concatenate, zip(*taught())), corpus)
+        rows = []
+        for pack in packs:  # one at a time: only the trie is as large as the share
+            words, before, doc = read(pack)
+            at, counts = trie.count(words)
+            if len(corpus.frequent):  # a frequent word may be new to this share
+                often = np.minimum(np.searchsorted(corpus.frequent, words), len(corpus.frequent) - 1)
+                counts = np.where(corpus.frequent[often] == words, corpus.counts[often], counts)
+            chance = (counts + 0.5) / corpus.scale
+            follows = np.where(words == END, 0.0, np.log10(counts + PRIOR))  # of the word as the next token's predecessor
+            texts, place = np.unique(doc, return_inverse=True)
+            base, total, known = (np.bincount(place, x, len(texts)) for x in
+                                  (np.log10(chance), trie.weigh(at, before, chance) - follows, counts > 0))
+            rows.append((texts.tobytes(), base.tobytes(), total.tobytes(), known.astype(np.uint32).tobytes()))
+        return pa.table([table["pack"], *[pa.array(c, pa.binary()) for c in zip(*rows)], table["ids"], table["lengths"]], schema=SUMS)
 
     def finish(table: pa.Table) -> pa.Table:
         corpus = shared.value
-        base, score, known = (sum(np.frombuffer(x.as_py()) for x in table[c]) for c in ("base", "score", "known"))
         own = next(i for i, x in enumerate(table["ids"]) if x.is_valid)
-        n = len(base)
+        n = len(table["ids"][own])
+        sums = {"base": np.zeros(n), "score": np.zeros(n), "known": np.zeros(n, np.int64)}
+        for i, texts in enumerate(table["docs"]):
+            for name, total in sums.items():  # a row names each text once
+                total[np.frombuffer(texts.as_buffer(), np.uint32)] += np.frombuffer(
+                    table[name][i].as_buffer(), np.uint32 if name == "known" else np.float64)
         return pa.table({"doc_id": table["ids"][own].values, "n_tokens": table["lengths"][own].values,
-                         "n_known": known.astype(np.int64), "train_tokens": np.full(n, corpus.tokens), "base_score": base,
-                         "score": score - np.log10(corpus.documents + PRIOR)})
+                         "n_known": sums["known"], "train_tokens": np.full(n, corpus.tokens), "base_score": sums["base"],
+                         "score": sums["score"] - np.log10(corpus.documents + PRIOR)})
 
     dealt = docs.select(F.col("doc_id").cast("long"), "text", "learn").mapInArrow(
-        deal, "share long, pack long, texts long, words binary, counts binary, before binary, docs binary, learn binary, "
+        deal, "share long, pack long, words binary, counts binary, before binary, docs binary, learn binary, "
               "ids array<long>, lengths array<long>")
     sums = dealt.groupBy("share").applyInArrow(
-        score, "pack long, base binary, score binary, known binary, ids array<long>, lengths array<long>")
+        score, "pack long, docs binary, base binary, score binary, known binary, ids array<long>, lengths array<long>")
     return sums.groupBy("pack").applyInArrow(
         finish, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 _LONGS = pa.list_(pa.int64())
-DEALT = pa.schema([("share", pa.int64()), ("pack", pa.int64()), ("texts", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()),
+DEALT = pa.schema([("share", pa.int64()), ("pack", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()),
                    ("before", pa.binary()), ("docs", pa.binary()), ("learn", pa.binary()), ("ids", _LONGS), ("lengths", _LONGS)])
-SUMS = pa.schema([("pack", pa.int64()), ("base", pa.binary()), ("score", pa.binary()), ("known", pa.binary()),
+SUMS = pa.schema([("pack", pa.int64()), ("docs", pa.binary()), ("base", pa.binary()), ("score", pa.binary()), ("known", pa.binary()),
                   ("ids", _LONGS), ("lengths", _LONGS)])
 
 
