@@ -18,7 +18,7 @@ from rasflow.sources.tables import read_table
 #: Weight of the single-word model next to the pairs seen after a word.
 PRIOR = 100.0
 #: Tokens that one task scores, and the text that is packed together on the way there.
-SHARE_TOKENS, PACK_BYTES = 2_000_000, 1 << 23
+SHARE_TOKENS, PACK_BYTES = 2_000_000, 1 << 22
 #: A word that makes up more than this part of all tokens is frequent; its pairs are spread over all shares.
 FREQUENT = 1e-3
 END, START = np.uint64(0x51ED270B9F8A3C17), np.uint64(0x2545F4914F6CDD1D)
@@ -39,6 +39,17 @@ class Corpus:
         return self.tokens + 0.5 * (self.distinct + 1)
 
 
+def narrow(numbers: np.ndarray) -> bytes:
+    """Natural numbers in as few bytes each as the largest one needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def widen(value: pa.Scalar, n: int) -> np.ndarray:
+    """The ``n`` numbers that :func:`narrow` packed."""
+    data = value.as_buffer()
+    return np.frombuffer(data, f"u{data.size // n}" if n else np.uint8)
+
+
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end mark after each text's last word, and where each text's tokens start (with the end)."""
     words, bounds = word_hashes(data, offsets)
@@ -169,16 +180,17 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
                     if not (own or len(some)):
                         continue
                     distinct, counts = np.unique(words[some], return_counts=True)
-                    rows.append((s, pack, distinct.tobytes(), counts.astype(np.uint32).tobytes(),
-                                 (before[some] >> np.uint64(32)).astype(np.uint32).tobytes(), doc[some].tobytes(),
+                    rows.append((s, pack, distinct.tobytes(), narrow(counts),
+                                 (before[some] >> np.uint64(32)).astype(np.uint32).tobytes(), narrow(doc[some]),
                                  np.packbits(learn[first:end]).tobytes(),
                                  ids[first:end] if own else None, np.diff(bounds) if own else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), DEALT.types)], schema=DEALT)
                 pack += 1
 
     def read(pack: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = np.repeat(np.frombuffer(pack["words"].as_buffer(), np.uint64), np.frombuffer(pack["counts"].as_buffer(), np.uint32))
-        return words, np.frombuffer(pack["before"].as_buffer(), np.uint32), np.frombuffer(pack["docs"].as_buffer(), np.uint32)
+        distinct = np.frombuffer(pack["words"].as_buffer(), np.uint64)
+        words = np.repeat(distinct, widen(pack["counts"], len(distinct)))
+        return words, np.frombuffer(pack["before"].as_buffer(), np.uint32), widen(pack["docs"], len(words))
 
     def score(table: pa.Table) -> pa.Table:
         corpus = shared.value
@@ -203,21 +215,23 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
             texts, place = np.unique(doc, return_inverse=True)
             base, total, known = (np.bincount(place, x, len(texts)) for x in
                                   (np.log10(chance), trie.weigh(at, before, chance) - follows, counts > 0))
-            rows.append((texts.tobytes(), base.tobytes(), total.tobytes(), known.astype(np.uint32).tobytes()))
+            rows.append((narrow(texts), base.tobytes(), total.astype(np.float32).tobytes(), narrow(known)))
         return pa.table([table["pack"], *[pa.array(c, pa.binary()) for c in zip(*rows)], table["ids"], table["lengths"]], schema=SUMS)
 
     def finish(table: pa.Table) -> pa.Table:
         corpus = shared.value
         own = next(i for i, x in enumerate(table["ids"]) if x.is_valid)
         n = len(table["ids"][own])
-        sums = {"base": np.zeros(n), "score": np.zeros(n), "known": np.zeros(n, np.int64)}
-        for i, texts in enumerate(table["docs"]):
-            for name, total in sums.items():  # a row names each text once
-                total[np.frombuffer(texts.as_buffer(), np.uint32)] += np.frombuffer(
-                    table[name][i].as_buffer(), np.uint32 if name == "known" else np.float64)
+        base, score, known = np.zeros(n), np.zeros(n), np.zeros(n, np.int64)
+        for docs, *parts in zip(*map(table.column, ("docs", "base", "score", "known"))):
+            part = np.frombuffer(parts[0].as_buffer(), np.float64)
+            texts = widen(docs, len(part))  # each is named once
+            base[texts] += part
+            score[texts] += np.frombuffer(parts[1].as_buffer(), np.float32)
+            known[texts] += widen(parts[2], len(part))
         return pa.table({"doc_id": table["ids"][own].values, "n_tokens": table["lengths"][own].values,
-                         "n_known": sums["known"], "train_tokens": np.full(n, corpus.tokens), "base_score": sums["base"],
-                         "score": sums["score"] - np.log10(corpus.documents + PRIOR)})
+                         "n_known": known, "train_tokens": np.full(n, corpus.tokens), "base_score": base,
+                         "score": score - np.log10(corpus.documents + PRIOR)})
 
     dealt = docs.select(F.col("doc_id").cast("long"), "text", "learn").mapInArrow(
         deal, "share long, pack long, words binary, counts binary, before binary, docs binary, learn binary, "
