@@ -21,16 +21,20 @@ def archive_rows(df: DataFrame, message: str, ts: str) -> DataFrame:
     return df.select(F.col(message).alias("value"), *time_parts(F.col(ts)))
 
 
-def by_minute(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt out by minute, so that a write makes few files per minute; a burst is split over several tasks."""
-    return rows.hint("rebalance", *[F.col(p) for p in ARCHIVE_PARTS])
+def by_minute(rows: DataFrame, files_per_minute: int = 4) -> DataFrame:
+    """``rows`` dealt out by minute, so that a write makes at most ``files_per_minute`` files for each.
+
+    That many tasks share a burst. The number of tasks is fixed, because adaptive execution goes by bytes and would
+    let one task create the files of thousands of quiet minutes.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *ARCHIVE_PARTS, F.pmod(F.xxhash64("value"), F.lit(files_per_minute)))
 
 
 def write_archive(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write ``value`` as text lines under ``year=/month=/day=/hour=/minute=`` folders.
 
-    The number of files follows the minutes and the size of their text, not
-    the number of tasks; tasks commit their files directly (committer
+    The number of files follows the minutes, not the number of tasks; tasks commit their files directly (committer
     algorithm 2), which matters when a write creates one folder per minute.
     """
     (by_minute(rows).write.mode(mode)

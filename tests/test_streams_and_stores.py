@@ -95,7 +95,7 @@ def test_archive_has_few_files_per_minute(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 16).select(
         F.col("id").cast("string").alias("message"), F.timestamp_seconds(F.col("id") % 5 * 60).alias("ts"))
     write_archive(archive_rows(rows, "message", "ts"), path)
-    assert len(list((tmp_path / "archive").rglob("part-*.txt"))) == 5
+    assert len(list((tmp_path / "archive").rglob("part-*.txt"))) <= 5 * 4  # not 5 * 16
     assert bag(read_archive(spark, path), ["minute", "message"]) == Counter((i % 5, str(i)) for i in range(4000))
 
 
