@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from rasflow.llm.storage import stored
 
+#: Members outside a bucket's largest group that are compared with all others, whatever else they share.
+CROWD = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(a, b)`` links to ``(node, component)``, component being the smallest node of the group.
@@ -41,51 +44,68 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float,
-                 turns: int = 3, likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+def _crowds(labelled: DataFrame) -> DataFrame:
+    """``bucket, n, apart, largest``: members, those outside the bucket's largest group, and that group, where there are any."""
+    return labelled.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("apart"),
+        F.max_by("group", F.struct("n", "group")).alias("largest")).where("apart > 0")
+
+
+def _meetings(labelled: DataFrame, crowds: DataFrame) -> DataFrame:
+    """All pairs ``(node, sketch)`` and ``(other, its)`` of a bucket with a member outside the largest group and one of another group."""
+    open_members = labelled.join(crowds.select("bucket", "largest"), "bucket")
+    other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"), F.col("sketch").alias("its"))
+    return (open_members.where("group <> largest").join(other, "bucket")
+            .where("group <> theirs and (theirs = largest or node < other)"))
+
+
+def link_buckets(buckets: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float, turns: int = 2,
+                 sketches: DataFrame | None = None, likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Groups of similar nodes among those that share a bucket: ``(node, component)``.
 
-    ``buckets`` holds ``(bucket, node)``; ``compare`` adds ``similarity`` to pairs ``(a, b)``. Two nodes
-    of one bucket with a similarity of at least ``threshold`` always end up in the same group, without
-    comparing all pairs of a bucket: in each turn, every bucket names a pivot, and its members that are not yet
-    in the pivot's group are compared with it. Buckets name different pivots, so a node meets several in a turn. Once few
-    members are left outside their bucket's largest group, turns no longer help or ``turns`` are over, these are compared with all members of
-    other groups.
+    ``buckets`` holds ``(bucket, node)``, every pair once; ``compare`` adds ``similarity`` to pairs ``(a, b)``, and pairs of
+    at least ``threshold`` are linked. In each turn, every bucket compares one of its members with all members of other
+    groups: first the one that shares the fullest buckets, which tends to be the text that others were copied from, then
+    ones outside the bucket's largest group. So the work of a turn grows with the members, not with their pairs.
+
+    After the turns, few members are left outside the largest groups. Those of buckets with up to ``CROWD`` of them meet all
+    members of other groups. Those of fuller buckets, where a common phrase brings unrelated nodes together, meet the ones
+    with which they share a second bucket too. That one may be full as well; other common buckets bring them together anyway.
 
-    With ``likely``, ``buckets`` also has a ``sketch`` of each node, and only pairs whose sketches pass are compared.
+    With ``sketches``, ``(node, sketch)``, only pairs whose sketches are ``likely`` similar are compared.
     """
-    sketch = [] if likely is None else ["sketch"]
     buckets = buckets.repartition("bucket")  # once, for the counts and for the members
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(sizes, "bucket", "left_semi"), "members")
-    size = members.count()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = stored(buckets.join(sizes.where("low < high").select("bucket", "n"), "bucket"), "shared")
+    central = shared.groupBy("node").agg(F.sum(F.log2("n")).alias("central"))
+    known = central.withColumn("sketch", F.lit(0)) if sketches is None else central.join(sketches, "node")
+    members = stored(shared.join(known, "node").select("bucket", "node", "central", "sketch"), "members")
     labelled, stars, done = members.withColumn("group", F.col("node")), None, None
-    last, left, turn = False, float("inf"), 0
-    while not last:
-        groups = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-            F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("largest"))
-        before, left = left, groups.agg(F.sum(F.expr("(n - most) * n"))).first()[0] or 0
-        last = turn == turns or left <= size or left > 0.7 * before
-        if last:
-            apart = labelled.join(groups.select("bucket", "largest"), "bucket").where("group <> largest").drop("largest")
-            other = labelled.select("bucket", F.col("node").alias("other"), F.col("group").alias("theirs"),
-                                    *[F.col(c).alias("_other") for c in sketch])
+    met = ["node", "sketch", "other", "its"]
+    for turn in range(turns + 1):
+        crowds = stored(_crowds(labelled), "crowds")
+        if turn == turns:
+            few = _meetings(labelled, crowds.where(F.col("apart") <= CROWD))
+            many = labelled.join(crowds.where(F.col("apart") > CROWD).select("bucket"), "bucket", "left_semi")
+            second = many.select("node", F.col("bucket").alias("second"))
+            closer = stored(many.join(second, "node").where("bucket < second").select(
+                F.xxhash64("bucket", "second").alias("bucket"), "node", "sketch", "group"), "closer")
+            pairs = few.select(*met).union(_meetings(closer, _crowds(closer)).select(*met))
         else:
-            order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.col("node")
-            apart = labelled
-            other = labelled.groupBy("bucket").agg(F.min_by("node", order).alias("other"), F.min_by("group", order).alias("theirs"),
-                                                   *[F.min_by(c, order).alias("_other") for c in sketch])
-        pairs = apart.join(other, "bucket").where("group <> theirs")
+            candidates = labelled.join(crowds.select("bucket", "largest"), "bucket")
+            outside = (F.col("group") != F.col("largest")) if turn else F.lit(True)
+            pivots = candidates.where(outside).groupBy("bucket").agg(
+                F.max(F.struct("central", "node", "group", "sketch")).alias("pivot")).select(
+                "bucket", F.col("pivot.node").alias("other"), F.col("pivot.group").alias("theirs"), F.col("pivot.sketch").alias("its"))
+            pairs = labelled.join(pivots, "bucket").where("group <> theirs").select(*met)
         if likely is not None:
-            pairs = pairs.where(likely(F.col("sketch"), F.col("_other")))
-        pairs = pairs.select(
-            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+            pairs = pairs.where(likely(F.col("sketch"), F.col("its")))
+        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         compared = stored(compare(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti")), "compared")
         links = compared.where(F.col("similarity") >= threshold).select("a", "b")
         stars = connected_components(links if stars is None else links.union(stars.toDF("a", "b")))
         done = compared.select("a", "b") if done is None else done.union(compared.select("a", "b"))
-        if not last:
+        if turn < turns:
             labelled = stored(members.join(stars, "node", "left")
-                              .select("bucket", "node", *sketch, F.coalesce("component", "node").alias("group")), "labelled")
-        turn += 1
+                              .select("bucket", "node", "central", "sketch", F.coalesce("component", "node").alias("group")), "labelled")
     return stars

@@ -29,17 +29,14 @@ def sampled_runs(hashes: Column) -> Column:
     A changed word touches three runs. With a fifth of the words changed at random, half of the runs stay, and two such
     lines have one of their smallest hashes in common with a chance of 99.9 %.
     """
-    runs = F.transform(hashes, lambda h, i: F.hash(F.get(hashes, i - 1), h, F.get(hashes, i + 1)))
+    runs = F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h, F.get(hashes, i + 1)))
     return F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS)
 
 
-def word_bits(hashes: Column, half: int) -> Column:
-    """One ``half`` (0 or 1) of 128 bits, of which every word sets one."""
-    def bit(h: Column) -> Column:
-        own = F.shiftright(h, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(1 - half)).cast("long")
-        return F.call_function("shiftleft", own, h.bitwiseAND(F.lit(63)).cast("int"))
-
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(bit(h)))
+def word_bits(hashes: Column) -> Column:
+    """64 bits, of which every word sets one."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(F.call_function("shiftleft", one, h.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
@@ -54,7 +51,7 @@ def with_rows(docs: DataFrame) -> DataFrame:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, _row, line, node, code, runs, low, high`` of every line that is not blank.
+    """``doc_id, _row, line, node, code, runs, bits`` of every line that is not blank.
 
     ``line`` is its number from 0 and ``node`` the hash of its normal form; a line of punctuation only is its own normal
     form. ``code`` has a letter for each word. It and what follows are null for lines that are only compared for equality.
@@ -67,7 +64,7 @@ def text_lines(docs: DataFrame) -> DataFrame:
         F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
     hashes = F.col("hashes")
     letters = F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(255)) + 1)), "")
-    fuzzy = {"code": letters, "runs": sampled_runs(hashes), "low": word_bits(hashes, 0), "high": word_bits(hashes, 1)}
+    fuzzy = {"code": letters, "runs": sampled_runs(hashes), "bits": word_bits(hashes)}
     return lines.select("doc_id", "_row", "line", "node",
                         *[F.when(F.size("hashes") >= LEAST_WORDS, c).alias(name) for name, c in fuzzy.items()])
 
@@ -78,8 +75,8 @@ def could_be_similar(a: Column, b: Column) -> Column:
     To change a word clears one bit at most, and sets one.
     """
     longest = F.greatest(a["words"], b["words"])
-    different = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
-    return (F.least(a["words"], b["words"]) >= SIMILARITY * longest) & (different <= 2 * (1 - SIMILARITY) * longest + 1e-6)
+    return ((F.least(a["words"], b["words"]) >= SIMILARITY * longest)
+            & (F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= 2 * (1 - SIMILARITY) * longest + 1e-6))
 
 
 def edit_similarity(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -109,11 +106,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id or has none; ``_row`` tells them apart.
     """
     lines = stored(text_lines(docs if "_row" in docs.columns else with_rows(docs)), "lines")
-    signatures = lines.where("code is not null").groupBy("node").agg(
-        F.first("runs").alias("runs"), F.struct(F.first("low").alias("low"), F.first("high").alias("high"),
-                                                F.first(F.length("code")).alias("words")).alias("sketch"))
-    groups = link_buckets(signatures.select(F.explode("runs").alias("bucket"), "node", "sketch"),
-                          lambda pairs: edit_similarity(pairs, lines), SIMILARITY, turns=1, likely=could_be_similar)
+    distinct = lines.where("runs is not null").groupBy("node").agg(F.first("runs").alias("runs"))
+    sketches = lines.where("runs is not null").groupBy("node").agg(F.min("bits").alias("bits"), F.min(F.length("code")).alias("words"))
+    sketches = sketches.select("node", F.struct("bits", "words").alias("sketch"))
+    groups = link_buckets(distinct.select(F.explode("runs").alias("bucket"), "node"),
+                          lambda pairs: edit_similarity(pairs, lines), SIMILARITY, sketches=sketches, likely=could_be_similar)
     placed = lines.select("doc_id", "_row", "line", "node").join(groups, "node", "left").select(
         "doc_id", "_row", "line", F.coalesce("component", "node").alias("group"))
     placed = stored(placed, "placed")

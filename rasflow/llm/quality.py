@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,17 +97,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_TEXTS) ->
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1 (likelier good). Null texts count as empty; other columns pass through."""
+    """``docs`` with ``score``, from 0 to 1 (likelier good). Null texts count as empty; other columns pass through.
+
+    Only the texts are sent to Python.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = docs.columns
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = shared.value.scores([t or "" for t in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], names=[*names, "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.scores([t or "" for t in texts]), dtype="float64")
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, schema + ", score double")
+    return docs.withColumn("score", score("text"))
 
 
 def _fold(modulus: int) -> F.Column:
@@ -133,5 +131,5 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.1) ->
 
     The low default only drops texts that are clearly bad, since a lost good document is gone for good.
     """
-    scored = score_quality(docs.select(F.col("text"), F.struct("*").alias("row")), fit_quality(docs, labels))
+    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), fit_quality(docs, labels))
     return scored.where(F.col("score") >= least).select("row.*")
