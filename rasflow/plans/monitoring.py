@@ -11,6 +11,7 @@ from rasflow.operators.features import decompose_locations
 from rasflow.operators.matching import assign_event_ids, extract_template_params
 from rasflow.operators.mining import extend_dictionary
 from rasflow.operators.precursors import precursor_rates
+from rasflow.operators.sequences import order_scores, silences
 from rasflow.operators.structure import type_fields
 from rasflow.plans.lines import derived_records
 from rasflow.plans.model import accepted_labelled_lines
@@ -65,6 +66,33 @@ def alert_precursors(spark: SparkSession, root: str, window_s: int = 3600) -> Da
                            window_s=window_s)
 
 
+def _placed(lines: DataFrame) -> DataFrame:
+    """Accepted lines with an ``event_time`` whose node names a rack."""
+    timed = type_fields(lines).where(F.col("event_time").isNotNull())
+    return decompose_locations(timed.select("node", F.struct(*timed.columns).alias("_row"))).where("rack is not null").select("_row.*")
+
+
+def location_silences(spark: SparkSession, root: str, factor: float = 4.0, min_times: int = 20) -> DataFrame:
+    """Times in which a hardware location wrote nothing for more than ``factor`` times its usual gap."""
+    events = derived_records(Tables(spark, root), ["node", "date", "time"], _placed, ["node", "event_time"])
+    return silences(events, factor, min_times)
+
+
+def event_order_scores(spark: SparkSession, root: str, learn_until: str = "2026-02-09 00:00:00") -> DataFrame:
+    """How usual each message is after the one before it at the same location, judged by the steps before ``learn_until``.
+
+    Of lines with the same text, only the first position in the topic counts.
+    """
+    t = Tables(spark, root)
+
+    def derive(lines: DataFrame) -> DataFrame:
+        return assign_event_ids(_placed(lines), t.templates).withColumn("text", F.sha2("line", 256))
+
+    events = derived_records(t, ["line", "node", "date", "time", "content"], derive, ["text", "node", "event_time", "event_id"])
+    first = events.groupBy("text").agg(F.min(F.struct("kafka_partition", "kafka_offset", "node", "event_time", "event_id")).alias("first"))
+    return order_scores(first.select("first.*"), learn_until)
+
+
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each model input of the live lines has moved from the labelled lines that the model learns from."""
     t = Tables(spark, root)
