@@ -30,6 +30,22 @@ def test_stream_anomalies_equals_batch(spark, small):
         bag(lines.to_event_rows_plan(spark, small), NO_TIME)
 
 
+@pytest.fixture(scope="module")
+def in_parts(spark, small, tmp_path_factory):
+    """The small tables, with the topic in a folder of several files as large tables are."""
+    root = tmp_path_factory.mktemp("parts")
+    t = Tables(spark, small)
+    t.log_records.repartition(3).write.parquet(str(root / "log_records.parquet"))
+    for name in ("event_templates", "alert_forest", "labelled_lines"):
+        t.table(name).coalesce(1).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+def test_a_topic_in_several_files_is_read_whole(spark, small, in_parts):
+    cols = ["kafka_partition", "kafka_offset", "kafka_ts", "message"]
+    assert bag(streams.read_kafka_lines(spark, in_parts), cols) == bag(read_kafka_lines(Tables(spark, small).log_records), cols)
+
+
 def test_stream_dedupe_equals_batch(spark, small):
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
     assert bag(streams.stream_dedupe_records(spark, small), cols) == bag(lines.dedupe_log_records(spark, small), cols)
