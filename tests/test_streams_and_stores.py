@@ -46,6 +46,11 @@ def test_a_topic_in_several_files_is_read_whole(spark, small, in_parts):
     assert bag(streams.read_kafka_lines(spark, in_parts), cols) == bag(read_kafka_lines(Tables(spark, small).log_records), cols)
 
 
+def test_alerts_of_a_topic_in_several_files_are_counted(spark, small, in_parts):
+    counts = lines.labelled_events(Tables(spark, small)).groupBy("level", "label").agg(F.count(F.lit(1)).alias("lines"))
+    assert bag(streams.stream_alert_counts(spark, in_parts), counts.columns) == bag(counts, counts.columns)
+
+
 def test_stream_dedupe_equals_batch(spark, small):
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
     assert bag(streams.stream_dedupe_records(spark, small), cols) == bag(lines.dedupe_log_records(spark, small), cols)
