@@ -51,6 +51,11 @@ def test_alerts_of_a_topic_in_several_files_are_counted(spark, small, in_parts):
     assert bag(streams.stream_alert_counts(spark, in_parts), counts.columns) == bag(counts, counts.columns)
 
 
+def test_copies_in_a_topic_in_several_files_are_dropped(spark, small, in_parts):
+    cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
+    assert bag(streams.stream_dedupe_records(spark, in_parts), cols) == bag(lines.dedupe_log_records(spark, small), cols)
+
+
 def test_stream_dedupe_equals_batch(spark, small):
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
     assert bag(streams.stream_dedupe_records(spark, small), cols) == bag(lines.dedupe_log_records(spark, small), cols)
