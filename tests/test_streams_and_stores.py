@@ -56,6 +56,11 @@ def test_copies_in_a_topic_in_several_files_are_dropped(spark, small, in_parts):
     assert bag(streams.stream_dedupe_records(spark, in_parts), cols) == bag(lines.dedupe_log_records(spark, small), cols)
 
 
+def test_a_topic_in_several_files_is_labelled_by_a_trained_forest(spark, small, in_parts):
+    cols = [c for c in NO_TIME if c != "label"]
+    assert bag(streams.stream_score_trained_model(spark, in_parts), cols) == bag(lines.to_event_rows_plan(spark, small), cols)
+
+
 def test_stream_dedupe_equals_batch(spark, small):
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
     assert bag(streams.stream_dedupe_records(spark, small), cols) == bag(lines.dedupe_log_records(spark, small), cols)
