@@ -23,7 +23,7 @@ from rasflow.plans.dashboards import EVENT_IDENTITY
 from rasflow.schemas import EVENT_COLUMNS, LINE_FIELDS, PARSED_LOGS_FEATURES, POSITION
 from rasflow.session import new_work_path
 from rasflow.sinks import store
-from rasflow.sinks.archive import archive_rows, read_archive, write_archive
+from rasflow.sinks.archive import archive_rows, read_archive, time_parts, write_archive
 from rasflow.sinks.topic import TopicSink, as_records, publish, read_published
 from rasflow.sources.tables import Tables
 
@@ -98,7 +98,7 @@ def archive_records(records: DataFrame, path: str) -> None:
     distinct = rec.distinct_positions(records.select("topic", *P, "kafka_ts", "value"))
     rows = (distinct.filter(F.col("value").isNotNull())
             .select(strip_ascii(decode_utf8(F.col("value"))).alias("message"), "kafka_ts"))
-    write_archive(archive_rows(rows, "message", "kafka_ts"), path)
+    write_archive(archive_rows(rows, "message", "kafka_ts"), path, arrivals=records.select(*time_parts(F.col("kafka_ts"))))
 
 
 def archive_raw_lines(spark: SparkSession, root: str) -> DataFrame:

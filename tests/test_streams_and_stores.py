@@ -11,7 +11,7 @@ from rasflow.operators.sessions import gap_sessions
 from rasflow.plans import jobs, lines, streams
 from rasflow.operators.records import read_kafka_lines
 from rasflow.schemas import ALERT, EVENT_COLUMNS, PARSED_LOGS_FEATURES
-from rasflow.sinks.archive import archive_rows, read_archive, write_archive
+from rasflow.sinks.archive import ARCHIVE_PARTS, archive_rows, by_minute, read_archive, write_archive
 from rasflow.sinks.store import read_store, read_store_with_batches, rewrite_store
 from rasflow.sources.tables import Tables
 from rasflow.streaming import jobs as streaming
@@ -130,6 +130,16 @@ def test_archive_has_few_files_per_minute(spark, tmp_path):
     assert bag(read_archive(spark, path), ["minute", "message"]) == Counter((i % 5, str(i)) for i in range(4000))
 
 
+def test_archive_has_one_file_for_a_quiet_minute_and_several_for_a_burst(spark, tmp_path):
+    path = tmp_path / "archive"
+    rows = spark.range(0, 1000, 1, 8).select(F.col("id").cast("string").alias("message"), F.timestamp_seconds(
+        F.when(F.col("id") < 900, 0).otherwise(60)).alias("ts"))
+    by_minute(archive_rows(rows, "message", "ts"), file_lines=100).write.partitionBy(*ARCHIVE_PARTS).text(str(path))
+    files = Counter(f.parent.name for f in path.rglob("part-*.txt"))
+    assert files["minute=1"] == 1 and files["minute=0"] > 1
+    assert bag(read_archive(spark, str(path)), ["minute", "message"]) == Counter((int(i >= 900), str(i)) for i in range(1000))
+
+
 def test_topic_read_as_a_stream_gives_every_record_once(spark, small):
     cols = ["kafka_partition", "kafka_offset", "kafka_ts", "message"]
     assert bag(streams.read_kafka_lines(spark, small), cols) == bag(read_kafka_lines(Tables(spark, small).log_records), cols)
