@@ -61,6 +61,13 @@ def test_a_topic_in_several_files_is_labelled_by_a_trained_forest(spark, small,
     assert bag(streams.stream_score_trained_model(spark, in_parts), cols) == bag(lines.to_event_rows_plan(spark, small), cols)
 
 
+def test_a_topic_in_several_files_reaches_both_sinks(spark, small, in_parts):
+    cols = ["year", "month", "day", "hour", "minute", "message"]
+    both = streams.stream_fan_out(spark, in_parts).persist()
+    assert bag(both.where("sink = 'archive'"), cols) == bag(jobs.archive_raw_lines(spark, small), cols)
+    assert both.where("sink = 'topic'").count() == both.where("sink = 'archive'").count()
+
+
 def test_stream_dedupe_equals_batch(spark, small):
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "key", "value"]
     assert bag(streams.stream_dedupe_records(spark, small), cols) == bag(lines.dedupe_log_records(spark, small), cols)
