@@ -122,3 +122,14 @@ def test_first_samples_and_inclusion_follow_the_chances():
     assert sum(estimate.values()) / 3000 == pytest.approx(1, abs=0.05)
     for cut, p in chance.items():
         assert first[cut] / 3000 == pytest.approx(p, abs=0.04)
+
+
+def test_texts_searched_together_get_the_cuts_of_a_search_each():
+    pieces = segmentation.Pieces(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    texts = ["the cat sat on the mat", "", "a\n\nb  c", "\u2603 \U0001f642x", "the " * 400, "q"]
+    store, ends = segmentation.unit_lattices(texts, pieces)
+    together = segmentation.sample_all_cuts(store, ends, [*range(len(texts))], 3)
+    for key, (nodes, cuts) in enumerate(zip(ends, together)):
+        alone = segmentation.sample_cuts(store, nodes, key, 3)
+        assert [(ids.tolist(), *chances) for ids, *chances in cuts] == [(ids.tolist(), *chances) for ids, *chances in alone]
+        assert len({tuple(ids.tolist()) for ids, *_ in cuts}) == len(cuts)
