@@ -184,17 +184,17 @@ def backfill_events(spark: SparkSession, records: DataFrame, templates: list[Tem
             records = records.filter(delivered >= F.lit(from_date).cast("date") - margin)
         if to_date:
             records = records.filter(delivered <= F.lit(to_date).cast("date") + margin)
-    lines = structured_records(records)
-    distinct = fence(rec.distinct_positions(lines.select(*P, "kafka_ts", "line", "reject_reason", *LINE_FIELDS)))
-    typed = type_fields(distinct)
+    lines = fence(structured_records(records).select(*P, "kafka_ts", "line", "reject_reason", *LINE_FIELDS))
 
     def in_range(day: Column) -> Column:
         after = day >= F.lit(from_date).cast("date") if from_date else F.lit(True)
         return after & (day <= F.lit(to_date).cast("date") if to_date else F.lit(True))
 
-    rejected = rejected_only(typed).filter(in_range(F.to_date(instant_to_utc_ntz(F.col("kafka_ts")))))
-    rejected.select(*P, F.col("line").alias("message"), "reject_reason").write.mode("overwrite").parquet(rejects_path)
-    events = label_lines(accepted_only(typed).filter(in_range(F.col("date"))), templates, forest, keep=[*P, *LINE_FIELDS])
+    # Rejected and accepted lines are told apart before copies are dropped: either moves only what it needs.
+    rejected = rejected_only(lines).filter(in_range(F.to_date(instant_to_utc_ntz(F.col("kafka_ts")))))
+    rec.distinct_positions(rejected.select(*P, F.col("line").alias("message"), "reject_reason")).write.mode("overwrite").parquet(rejects_path)
+    accepted = fence(rec.distinct_positions(accepted_only(lines).select(*P, *LINE_FIELDS)))
+    events = label_lines(type_fields(accepted).filter(in_range(F.col("date"))), templates, forest, keep=[*P, *LINE_FIELDS])
     store.merge_by_key(spark, store_path, events.select(*P, *EVENT_COLUMNS), P, partition_col="date")
 
 

@@ -12,7 +12,7 @@ from rasflow.plans import jobs, lines, streams
 from rasflow.operators.records import read_kafka_lines
 from rasflow.schemas import ALERT, EVENT_COLUMNS, PARSED_LOGS_FEATURES
 from rasflow.sinks.archive import ARCHIVE_PARTS, archive_rows, by_minute, read_archive, write_archive
-from rasflow.sinks.store import read_store, read_store_with_batches, rewrite_store
+from rasflow.sinks.store import merge_by_key, read_store, read_store_with_batches, rewrite_store
 from rasflow.sources.tables import Tables
 from rasflow.streaming import jobs as streaming
 from rasflow.streaming.sources import TopicSource
@@ -242,6 +242,18 @@ def test_relabel_changes_only_labels(spark, small, store):
         assert a["label"] == changes[r["id"]]["label"]
 
 
+@pytest.mark.parametrize("partition_col", [None, "day"])
+def test_merge_replaces_rows_by_key(spark, tmp_path, partition_col):
+    def merge(*rows):
+        merge_by_key(spark, str(tmp_path / "table"), spark.createDataFrame(rows, "a int, b int, day int, text string"), ["a", "b"], partition_col)
+
+    merge((1, 1, 1, "old"), (1, 2, 1, "stays"), (1, None, 1, "no key"), (1, None, 1, "no key"), (2, 1, 2, "other day"))
+    merge((1, 1, 1, "new"), (3, 3, 1, "added"))
+    merge((1, 1, 1, "new"), (3, 3, 1, "added"))
+    assert bag(spark.read.parquet(str(tmp_path / "table")), ["a", "b", "day", "text"]) == Counter(
+        [(1, 1, 1, "new"), (1, 2, 1, "stays"), (1, None, 1, "no key"), (1, None, 1, "no key"), (2, 1, 2, "other day"), (3, 3, 1, "added")])
+
+
 def test_append_and_backfill(spark, small, store, tmp_path):
     t = Tables(spark, small)
     before = spark.read.parquet(store).count()
