@@ -15,6 +15,7 @@ from rasflow.sinks.archive import ARCHIVE_PARTS, archive_rows, by_minute, read_a
 from rasflow.sinks.store import merge_by_key, read_store, read_store_with_batches, rewrite_store
 from rasflow.sources.tables import Tables
 from rasflow.streaming import jobs as streaming
+from rasflow.sinks.topic import TopicSink
 from rasflow.streaming.sources import TopicSource
 
 
@@ -242,6 +243,15 @@ def test_relabel_changes_only_labels(spark, small, store):
         assert a["label"] == changes[r["id"]]["label"]
 
 
+def test_fan_out_replaces_the_folder_of_a_repeated_batch(spark, tmp_path):
+    write = streaming.fan_out_writer(TopicSink(folder=str(tmp_path / "topic")), str(tmp_path / "archive"), "raw-logs")
+    for batch_id, texts in ((0, ["a", "b"]), (1, ["c"]), (1, ["c"])):
+        batch = spark.createDataFrame([(t,) for t in texts], "text string")
+        write(batch.select(F.encode("text", "UTF-8").alias("value"), F.lit("2026-02-03 04:05:00").cast("timestamp").alias("kafka_ts")), batch_id)
+    assert sorted(p.name for p in (tmp_path / "archive").glob("batch=*")) == ["batch=0", "batch=1"]
+    assert bag(read_archive(spark, str(tmp_path / "archive")), ["hour", "message"]) == Counter([(4, "a"), (4, "b"), (4, "c")])
+
+
 @pytest.mark.parametrize("partition_col", [None, "day"])
 def test_merge_replaces_rows_by_key(spark, tmp_path, partition_col):
     def merge(*rows):
