@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rasflow.functions.locations import names_rack
 from rasflow.operators.comparison import distribution_drift, missing_rows, row_balance
 from rasflow.operators.events import features_of, label_lines
-from rasflow.operators.features import decompose_locations
 from rasflow.operators.matching import assign_event_ids, extract_template_params
 from rasflow.operators.mining import extend_dictionary
 from rasflow.operators.precursors import precursor_rates
 from rasflow.operators.sequences import order_scores, silences
-from rasflow.operators.structure import type_fields
+from rasflow.operators.structure import fence, type_fields
 from rasflow.plans.lines import derived_records
 from rasflow.plans.model import accepted_labelled_lines
 from rasflow.schemas import FEATURES
@@ -57,10 +57,8 @@ def alert_precursors(spark: SparkSession, root: str, window_s: int = 3600) -> Da
 
     def derive(lines: DataFrame) -> DataFrame:
         keep = ["kafka_partition", "kafka_offset", "node", "event_time"]
-        timed = type_fields(lines).where(F.col("event_time").isNotNull())
-        labelled = label_lines(timed, t.templates, t.forest, keep=keep, with_event_id=True)
-        rack = decompose_locations(labelled.select("node", F.struct(*labelled.columns).alias("_row")))
-        return rack.where(F.col("rack").isNotNull()).select("_row.*").withColumnRenamed("eventId", "event_id")
+        labelled = label_lines(_placed(lines), t.templates, t.forest, keep=keep, with_event_id=True)
+        return labelled.withColumnRenamed("eventId", "event_id")
 
     return precursor_rates(derived_records(t, [*FIELDS, "date", "time"], derive, ["node", "event_time", "event_id", "label"]),
                            window_s=window_s)
@@ -68,8 +66,7 @@ def alert_precursors(spark: SparkSession, root: str, window_s: int = 3600) -> Da
 
 def _placed(lines: DataFrame) -> DataFrame:
     """Accepted lines with an ``event_time`` whose node names a rack."""
-    timed = type_fields(lines).where(F.col("event_time").isNotNull())
-    return decompose_locations(timed.select("node", F.struct(*timed.columns).alias("_row"))).where("rack is not null").select("_row.*")
+    return fence(type_fields(lines.where(names_rack(F.col("node"))))).where(F.col("event_time").isNotNull())
 
 
 def location_silences(spark: SparkSession, root: str, factor: float = 4.0, min_times: int = 20) -> DataFrame:
@@ -105,7 +102,8 @@ def audit_events(expected: DataFrame, stored: DataFrame, missing_path: str) -> D
     """Compare the events that a store should hold with those it holds, and write the missing ones to ``missing_path``.
 
     Per date: events ``expected`` and ``stored``, ``missing`` from the store, and in ``surplus`` there. An event that
-    occurs several times must be stored as often.
+    occurs several times must be stored as often. ``expected`` is read twice, so events that take long to work out should
+    come from a table.
     """
     balance = row_balance(expected, stored, AUDITED, "date").checkpoint()
     missing_rows(expected, balance, AUDITED).write.mode("overwrite").parquet(missing_path)
