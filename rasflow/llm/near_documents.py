@@ -170,6 +170,32 @@ def weighted_jaccard(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) ->
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, similarity double"))
 
 
+def rare_shingles(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``bucket, node``: a text's rarest shingles, of which two texts with a similarity of ``SIMILARITY`` always share one.
+
+    Such texts have at least that part of either one's weight in common. With all shingles in one order, the rarest first,
+    the first common one has all of the common weight at and behind it. So only shingles with so much weight there count.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in chunks(batch["text"]):
+                hashes, bounds = shingle_hashes(*word_hashes(data, offsets))
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
+                found = []
+                for a, b in zip(bounds[:-1], bounds[1:]):
+                    distinct, counts = np.unique(short[a:b], return_counts=True)
+                    rarity = shared.value[distinct >> np.uint32(32 - 18)].astype(np.float64)
+                    order = np.lexsort((distinct, -rarity))
+                    behind = np.cumsum((rarity * counts)[order][::-1])[::-1]
+                    found.append(distinct[order][behind >= (SIMILARITY - 1e-6) * behind[:1]].astype(np.int64))
+                nodes = np.repeat(batch["node"].to_numpy()[first:end], [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], names=["bucket", "node"])
+
+    return texts.select("node", "text").mapInArrow(choose, "bucket long, node long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, group_id, kept`` for every row of ``docs``: documents linked by near copies share a group.
 
@@ -194,7 +220,8 @@ def row_groups(docs: DataFrame) -> DataFrame:
     buckets = (signed.join(rows, ["node", "uid"], "left_semi").dropDuplicates(["node"])
                .select(F.explode("bands").alias("bucket"), "node"))
     texts = docs.join(rows, ["uid", "node"], "left_semi").select("node", "uid", "text")
-    groups = link_buckets(buckets, lambda pairs: weighted_jaccard(pairs, texts, weights), SIMILARITY)
+    groups = link_buckets(buckets, lambda pairs: weighted_jaccard(pairs, texts, weights), SIMILARITY,
+                          keys=lambda nodes: rare_shingles(texts.join(nodes, "node", "left_semi"), weights))
     members = docs.select("doc_id", "uid", "node").join(groups, "node", "left").select(
         "doc_id", "uid", F.coalesce("component", "node").alias("component"))
     members = stored(members, "members")

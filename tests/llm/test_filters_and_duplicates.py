@@ -61,6 +61,33 @@ def test_only_copies_are_dropped_whatever_their_ids(spark):
     assert left.first().doc_id == 3
 
 
+def test_a_pair_that_shares_one_full_bucket_is_found(spark):
+    # Made-up texts of which only two are similar; all of them share one bucket and no other.
+    texts = {i: " ".join(_words(100 + i, 60)) for i in range(60)}
+    texts[41] = " ".join([*texts[40].split()[:-2], "changed", "end"])
+    weights = near_documents.shingle_weights(np.ones(near_documents.COUNTERS), len(texts))
+    table = spark.createDataFrame([(i, i, t) for i, t in texts.items()], "node long, uid long, text string")
+    groups = graph.link_buckets(
+        table.selectExpr("1L AS bucket", "node"), lambda pairs: near_documents.weighted_jaccard(pairs, table, weights), 0.8,
+        keys=lambda nodes: near_documents.rare_shingles(table.join(nodes, "node", "left_semi"), weights))
+    assert {tuple(r) for r in groups.collect()} == {(40, 40), (41, 40)}
+
+
+def test_similar_texts_share_a_rare_shingle(spark):
+    # Made-up texts with up to 15 changed words at one end, and with common and repeated words.
+    base = _words(5, 200) + ["same"] * 20
+    texts = [" ".join([*(f"new{k}x{j}" for j in range(k)), *base[k:]]) for k in range(16)]
+    weights = np.random.default_rng(3).uniform(0.5, 1, near_documents.COUNTERS).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(texts)), "node long, text string").selectExpr("node", "node AS uid", "text")
+    pairs = table.selectExpr("node AS a").join(table.selectExpr("node AS b")).where("a < b")
+    keys = {}
+    for r in near_documents.rare_shingles(table, weights).collect():
+        keys.setdefault(r.node, set()).add(r.bucket)
+    close = near_documents.weighted_jaccard(pairs, table, weights).where("similarity >= 0.8").collect()
+    assert len(close) > 50 and all(keys[r.a] & keys[r.b] for r in close)
+    assert all(len(k) < 60 for k in keys.values())
+
+
 def test_samples_agree_with_the_weighted_similarity():
     draw = np.random.default_rng(2)
     shingles = np.unique(draw.integers(0, 1 << 63, 500, dtype=np.uint64))
