@@ -125,6 +125,27 @@ def test_short_edited_lines_are_found(spark, changed):
     assert all(r.doc_id >= 400 for r in removed) and len(removed) >= 396
 
 
+def test_lines_with_only_a_phrase_in_common_are_not_compared(spark, monkeypatch):
+    # Made-up lines of 80 words that share their first three; only the last two are similar.
+    texts = [" ".join(["same", "first", "words", *_words(300 + i, 77)]) for i in range(12)]
+    texts.append(" ".join([*texts[-1].split()[:-2], "changed", "end"]))
+    compared, rows, stored, compare = [], {}, graph.stored, lines.edit_similarity
+
+    def count_rows(df, name):
+        table = stored(df, name)
+        if {"bucket", "node"} <= set(table.columns):
+            rows[name] = rows.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(graph, "stored", count_rows)
+    monkeypatch.setattr(lines, "edit_similarity", lambda pairs, table: compared.append(pairs.count()) or compare(pairs, table))
+    monkeypatch.setattr(lines, "sampled_runs", lambda hashes: F.slice(hashes, 1, 3))
+    removed = lines.repeated_lines(spark.createDataFrame(_rows(texts), DOCS)).collect()
+    assert len(removed) == 1 and removed[0].removed == [0]
+    assert sum(compared) == 1
+    assert sum(rows.values()) == 2 * 3 * len(texts)  # the members of all buckets are not written again in each turn
+
+
 def test_rows_without_an_id_of_their_own_keep_their_lines(spark):
     texts = ["same\none", "two\nsame", "three\nfour", "five\nsix", "five\nsix"]
     for doc_id in (None, 7):
